@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -64,9 +63,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_output_dir(spark: SparkSession, job: str) -> str:
-    """A folder no earlier run used, under the shared folder, for one job run."""
+    """A path no earlier run used, under the shared folder, for one job run.
+    The folder is not created; the job's first write creates it."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    path = f"{shared_dir(spark)}/opsdeck-output/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{shared_dir(spark)}/opsdeck-output/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
