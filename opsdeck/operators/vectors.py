@@ -76,31 +76,39 @@ def _scores(metric: str, probe: np.ndarray, probe_norm: np.ndarray,
     return out
 
 
-def _top_positions(scores: np.ndarray, ids: np.ndarray, k: int, descending: bool,
-                   mask: np.ndarray | None = None) -> np.ndarray:
-    """Indices of the best k entries of a score vector, ties by smaller id."""
-    s = scores.copy()
-    valid = ~np.isnan(s)
-    if mask is not None:
-        valid &= mask
-    idx = np.nonzero(valid)[0]
-    if idx.size == 0:
-        return idx
-    key = -s[idx] if descending else s[idx]
-    if idx.size > k:
-        # Keep every candidate tied with the k-th best, then order exactly.
-        kth = np.partition(key, k - 1)[k - 1]
-        keep = key <= kth
-        idx, key = idx[keep], key[keep]
-    order = np.lexsort((ids[idx], key))
-    return idx[order[:k]]
+def _block_top(scores: np.ndarray, ids_sorted: np.ndarray, k: int, descending: bool,
+               excluded: list | None, min_score: float | None):
+    """Best k columns of every row of a score block, ties by smaller id.
+
+    Columns are in ascending id order, so a stable sort of the scores keeps
+    ties in id order.  Returns (row index, column index) pairs of the kept
+    entries, rows in order and columns best first."""
+    key = -scores if descending else scores.copy()
+    key[np.isnan(key)] = np.inf
+    if min_score is not None:
+        key[(scores < min_score) if descending else (scores > min_score)] = np.inf
+    if excluded:
+        for r, ex in enumerate(excluded):
+            if ex is None or len(ex) == 0:
+                continue
+            ex = np.asarray(ex, dtype=np.int64)
+            pos = np.searchsorted(ids_sorted, ex)
+            inside = pos < len(ids_sorted)
+            pos, ex = pos[inside], ex[inside]
+            key[r, pos[ids_sorted[pos] == ex]] = np.inf
+    take = min(k, key.shape[1])
+    order = np.argsort(key, axis=1, kind="stable")[:, :take]
+    rows = np.repeat(np.arange(key.shape[0]), take)
+    cols = order.reshape(-1)
+    keep = np.isfinite(key[rows, cols])
+    return rows[keep], cols[keep]
 
 
 def knn(corpus: DataFrame, queries: DataFrame, k: int, metric: str = "cosine", *,
         corpus_id: str = "product_id", query_id: str = "query_id",
         vec_col: str = "embedding", query_vec: str = "embedding",
         exclude_col: str | None = None, min_score: float | None = None,
-        score_col: str = "similarity") -> DataFrame:
+        score_col: str = "similarity", ship: str | None = None) -> DataFrame:
     """Exact top-k neighbours in ``corpus`` for every row of ``queries``.
 
     Returns (query_id, corpus_id, score, rank).  Ties go to the smaller corpus
@@ -108,8 +116,9 @@ def knn(corpus: DataFrame, queries: DataFrame, k: int, metric: str = "cosine", *
     return (its own id, items already seen).  ``min_score`` keeps only scores
     at or above it (cosine and dot) or at or below it (l2).
 
-    The smaller side is the one shipped to every task; the other streams
-    through ``mapInPandas``.
+    One side is shipped to every task in checked chunks and the other streams
+    through ``mapInPandas``.  ``ship`` names the side known to be small
+    ("corpus" or "queries"); without it the smaller side by count is shipped.
     """
     if metric not in METRICS:
         raise ValueError(f"metric must be one of {METRICS}")
@@ -119,40 +128,48 @@ def knn(corpus: DataFrame, queries: DataFrame, k: int, metric: str = "cosine", *
                         F.lit(None).cast("array<bigint>")).alias("_excl"))
     c = corpus.select(F.col(corpus_id).alias("_cid"), F.col(vec_col).alias("_cvec"))
     spark = corpus.sparkSession
-    n_queries, n_corpus = q.count(), c.count()
+    if ship is None:
+        ship = "queries" if q.count() <= c.count() else "corpus"
     schema = "_qid long, _cid long, _score double"
+    order = [F.col("_score").desc() if descending else F.col("_score").asc(),
+             F.col("_cid").asc()]
     parts = []
-    if n_queries <= n_corpus:
-        # Ship query chunks; every corpus task keeps its own top-k per query.
+    if ship == "queries":
+        # Every corpus task keeps its own top-k per query; a window merges them.
         for chunk in _chunks(q, "_qid", ["_qid", "_qvec", "_excl"]):
-            qmat = _matrix(chunk["_qvec"])
             payload = spark.sparkContext.broadcast(
-                (chunk["_qid"].to_numpy(np.int64), qmat.astype(np.float32),
-                 [set(e) if e is not None else set() for e in chunk["_excl"]]))
+                (chunk["_qid"].to_numpy(np.int64), _matrix(chunk["_qvec"]).astype(np.float32),
+                 [None if e is None else np.sort(np.asarray(e, dtype=np.int64))
+                  for e in chunk["_excl"]]))
             parts.append(c.mapInPandas(
                 _score_corpus_batches(payload, metric, k, descending, min_score), schema))
-        merged = parts[0]
-        for p in parts[1:]:
-            merged = merged.unionByName(p)
-        order = [F.col("_score").desc() if descending else F.col("_score").asc(),
-                 F.col("_cid").asc()]
-        ranked = top_n_per_group(merged, ["_qid"], order, k, "rank")
+        ranked = top_n_per_group(_union(parts), ["_qid"], order, k, "rank")
     else:
-        # Ship corpus chunks; each query row gets its exact top-k per chunk.
+        # Each query row gets its exact top-k against every shipped chunk; with
+        # one chunk that is the answer and no shuffle is needed.
         for chunk in _chunks(c, "_cid", ["_cid", "_cvec"]):
-            cmat = _matrix(chunk["_cvec"])
+            chunk = chunk.sort_values("_cid", kind="stable")
             payload = spark.sparkContext.broadcast(
-                (chunk["_cid"].to_numpy(np.int64), cmat.astype(np.float32)))
+                (chunk["_cid"].to_numpy(np.int64), _matrix(chunk["_cvec"]).astype(np.float32)))
             parts.append(q.mapInPandas(
-                _score_query_batches(payload, metric, k, descending, min_score), schema))
-        merged = parts[0]
-        for p in parts[1:]:
-            merged = merged.unionByName(p)
-        order = [F.col("_score").desc() if descending else F.col("_score").asc(),
-                 F.col("_cid").asc()]
-        ranked = top_n_per_group(merged, ["_qid"], order, k, "rank")
+                _score_query_batches(payload, metric, k, descending, min_score),
+                schema + ", rank int"))
+        if len(parts) == 1:
+            ranked = parts[0]
+        elif parts:
+            ranked = top_n_per_group(_union(parts).drop("rank"), ["_qid"], order, k, "rank")
+    if not parts:
+        return spark.createDataFrame([], f"{query_id} long, {corpus_id} long, "
+                                         f"{score_col} double, rank int")
     return ranked.select(F.col("_qid").alias(query_id), F.col("_cid").alias(corpus_id),
-                         F.col("_score").alias(score_col), F.col("rank"))
+                         F.col("_score").alias(score_col), F.col("rank").cast("int"))
+
+
+def _union(parts):
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def _score_corpus_batches(payload, metric, k, descending, min_score):
@@ -163,22 +180,18 @@ def _score_corpus_batches(payload, metric, k, descending, min_score):
         for pdf in batches:
             if pdf.empty:
                 continue
+            pdf = pdf.sort_values("_cid", kind="stable")
             ids = pdf["_cid"].to_numpy(np.int64)
             cmat = _matrix(pdf["_cvec"])
             cnorm = np.linalg.norm(cmat, axis=1)
-            out_q, out_c, out_s = [], [], []
+            frames = []
             for start in range(0, len(qids), _QUERY_BLOCK):
                 stop = start + _QUERY_BLOCK
                 block = _scores(metric, qmat[start:stop], qnorm[start:stop], cmat, cnorm)
-                for j in range(block.shape[0]):
-                    row = block[j]
-                    mask = _mask(row, ids, excl[start + j], min_score, descending)
-                    top = _top_positions(row, ids, k, descending, mask)
-                    out_q.extend([qids[start + j]] * len(top))
-                    out_c.extend(ids[top].tolist())
-                    out_s.extend(row[top].tolist())
-            if out_q:
-                yield pd.DataFrame({"_qid": out_q, "_cid": out_c, "_score": out_s})
+                rows, cols = _block_top(block, ids, k, descending, excl[start:stop], min_score)
+                frames.append(pd.DataFrame({"_qid": qids[start:stop][rows], "_cid": ids[cols],
+                                            "_score": block[rows, cols]}))
+            yield pd.concat(frames, ignore_index=True)
     return run
 
 
@@ -193,32 +206,22 @@ def _score_query_batches(payload, metric, k, descending, min_score):
             qids = pdf["_qid"].to_numpy(np.int64)
             qmat = _matrix(pdf["_qvec"])
             qnorm = np.linalg.norm(qmat, axis=1)
-            excl = [set(e) if e is not None else set() for e in pdf["_excl"]]
-            out_q, out_c, out_s = [], [], []
+            excl = [None if e is None else np.sort(np.asarray(e, dtype=np.int64))
+                    for e in pdf["_excl"]]
+            frames = []
             for start in range(0, len(qids), _QUERY_BLOCK):
                 stop = start + _QUERY_BLOCK
                 block = _scores(metric, qmat[start:stop], qnorm[start:stop], cmat, cnorm)
-                for j in range(block.shape[0]):
-                    row = block[j]
-                    mask = _mask(row, ids, excl[start + j], min_score, descending)
-                    top = _top_positions(row, ids, k, descending, mask)
-                    out_q.extend([qids[start + j]] * len(top))
-                    out_c.extend(ids[top].tolist())
-                    out_s.extend(row[top].tolist())
-            if out_q:
-                yield pd.DataFrame({"_qid": out_q, "_cid": out_c, "_score": out_s})
+                rows, cols = _block_top(block, ids, k, descending, excl[start:stop], min_score)
+                rank = np.concatenate([np.arange(1, n + 1) for n in
+                                       np.bincount(rows, minlength=block.shape[0])]) \
+                    if len(rows) else np.zeros(0, dtype=np.int64)
+                frames.append(pd.DataFrame({"_qid": qids[start:stop][rows], "_cid": ids[cols],
+                                            "_score": block[rows, cols], "rank": rank}))
+            yield pd.concat(frames, ignore_index=True)
     return run
 
 
-def _mask(row, ids, excluded, min_score, descending):
-    mask = np.ones(row.shape[0], dtype=bool)
-    if excluded:
-        mask &= ~np.isin(ids, np.fromiter(excluded, dtype=np.int64))
-    if min_score is not None:
-        mask &= (row >= min_score) if descending else (row <= min_score)
-    return mask
-
-
 def pair_scores(df: DataFrame, scorer, schema: str, *, id_col: str = "product_id",
                 vec_col: str = "embedding") -> DataFrame:
     """Run ``scorer(ids_i, mat_i, ids_j, mat_j, cos)`` over every block of rows
@@ -255,3 +258,67 @@ def pair_scores(df: DataFrame, scorer, schema: str, *, id_col: str = "product_id
         part = rows.mapInPandas(run, schema)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def recommend_unseen(corpus: DataFrame, seen: DataFrame, k: int, *,
+                     corpus_id: str = "product_id", vec_col: str = "embedding",
+                     user_col: str = "customer_id", seen_col: str = "seen") -> DataFrame:
+    """Top-k unseen items per user by cosine to the mean vector of the items
+    the user saw.
+
+    Only the id lists travel with the users; each task averages the shipped
+    vectors of a user's seen items itself.  Seen ids missing from the corpus
+    do not count towards the mean but are still excluded; a user with no
+    known item, or a zero mean, gets no rows.  The corpus is shipped in one
+    checked chunk (the profile needs every seen vector at hand)."""
+    c = corpus.select(F.col(corpus_id).alias("_cid"), F.col(vec_col).alias("_cvec"))
+    n = c.count()
+    if n > MAX_BROADCAST_VECTORS:
+        raise ValueError(f"{n} corpus vectors exceed the shipped limit {MAX_BROADCAST_VECTORS}")
+    spark = corpus.sparkSession
+    pdf = c.toPandas().sort_values("_cid", kind="stable")
+    payload = spark.sparkContext.broadcast(
+        (pdf["_cid"].to_numpy(np.int64), _matrix(pdf["_cvec"]).astype(np.float32)))
+
+    def run(batches):
+        ids, mat32 = payload.value
+        mat = mat32.astype(np.float64)
+        norms = np.linalg.norm(mat, axis=1)
+        for part in batches:
+            if part.empty:
+                continue
+            users, profiles, excluded = [], [], []
+            for user, items in zip(part["_user"], part["_seen"]):
+                items = np.sort(np.asarray(items, dtype=np.int64))
+                pos = np.searchsorted(ids, items)
+                inside = pos < len(ids)
+                pos = pos[inside][ids[pos[inside]] == items[inside]]
+                if pos.size == 0:
+                    continue
+                profile = mat[pos].mean(axis=0)
+                if not np.any(profile != 0):
+                    continue
+                users.append(user)
+                profiles.append(profile)
+                excluded.append(items)
+            if not users:
+                continue
+            users = np.asarray(users, dtype=np.int64)
+            prof = np.vstack(profiles)
+            frames = []
+            for start in range(0, len(users), _QUERY_BLOCK):
+                stop = start + _QUERY_BLOCK
+                block = _scores("cosine", prof[start:stop],
+                                np.linalg.norm(prof[start:stop], axis=1), mat, norms)
+                rows, cols = _block_top(block, ids, k, True, excluded[start:stop], None)
+                rank = np.concatenate([np.arange(1, m + 1) for m in
+                                       np.bincount(rows, minlength=block.shape[0])]) \
+                    if len(rows) else np.zeros(0, dtype=np.int64)
+                frames.append(pd.DataFrame({"_user": users[start:stop][rows], "_cid": ids[cols],
+                                            "_score": block[rows, cols], "rank": rank}))
+            yield pd.concat(frames, ignore_index=True)
+
+    lists = seen.select(F.col(user_col).alias("_user"), F.col(seen_col).alias("_seen"))
+    out = lists.mapInPandas(run, "_user long, _cid long, _score double, rank int")
+    return out.select(F.col("_user").alias(user_col), F.col("_cid").alias(corpus_id),
+                      F.col("_score").alias("similarity"), "rank")

@@ -23,7 +23,7 @@ from pyspark.sql.functions import pandas_udf
 
 from opsdeck.operators.ranking import top_k, top_n_per_group
 from opsdeck.operators.textrank import query_terms, text_scores
-from opsdeck.operators.vectors import knn, pair_scores, valid_vectors
+from opsdeck.operators.vectors import knn, pair_scores, recommend_unseen, valid_vectors
 from opsdeck.sources.tables import read_distinct, read_table
 
 WIDTH = 384
@@ -41,6 +41,13 @@ def query_products(valid: DataFrame, n: int = N_QUERIES) -> DataFrame:
         .select(F.col("product_id").alias("query_id"), "embedding", "name")
 
 
+def _knn(corpus, queries, k, metric="cosine", **kwargs):
+    """Exact search with the catalogue as the shipped side: the product table
+    is bounded (it does not grow with the shop), while query tables such as
+    customer profiles grow with the data and stream through the tasks."""
+    return knn(corpus, queries, k, metric, ship="corpus", **kwargs)
+
+
 def _dot(a, b):
     return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")),
                        F.lit(0.0), lambda acc, v: acc + v)
@@ -60,7 +67,7 @@ def cosine(a, b):
 
 def product_knn_cosine(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     valid = valid_products(spark, base)
-    return knn(valid, query_products(valid), k, "cosine") \
+    return _knn(valid, query_products(valid), k, "cosine") \
         .select("query_id", "rank", "product_id", "similarity")
 
 
@@ -69,7 +76,7 @@ def product_knn_l2_dot(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     queries = query_products(valid)
     out = None
     for metric in ("l2", "dot"):
-        part = knn(valid, queries, k, metric, score_col="score") \
+        part = _knn(valid, queries, k, metric, score_col="score") \
             .select(F.lit(metric).alias("metric"), "query_id", "rank", "product_id", "score")
         out = part if out is None else out.unionByName(part)
     return out
@@ -82,14 +89,14 @@ def product_knn_filtered(spark: SparkSession, base: str, category: str = "audio"
     valid = valid_products(spark, base)
     candidates = valid.where((F.col("category") == category)
                              & (F.col("price") < F.lit(max_price).cast("decimal(10,2)")))
-    return knn(candidates, query_products(valid), k, "cosine") \
+    return _knn(candidates, query_products(valid), k, "cosine") \
         .select("query_id", "rank", "product_id", "similarity")
 
 
 def products_above_similarity(spark: SparkSession, base: str, min_sim: float = 0.7,
                               limit: int = 20) -> DataFrame:
     valid = valid_products(spark, base)
-    return knn(valid, query_products(valid), limit, "cosine", min_score=min_sim) \
+    return _knn(valid, query_products(valid), limit, "cosine", min_score=min_sim) \
         .select("query_id", "rank", "product_id", "similarity")
 
 
@@ -98,7 +105,7 @@ def metric_comparison(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     product beside it."""
     valid = valid_products(spark, base)
     queries = query_products(valid)
-    near = knn(valid, queries, k, "l2", score_col="l2")
+    near = _knn(valid, queries, k, "l2", score_col="l2")
     vecs = valid.select("product_id", F.col("embedding").alias("_v"))
     qvecs = queries.select("query_id", F.col("embedding").alias("_q"))
     return near.join(qvecs, "query_id").join(vecs, "product_id").select(
@@ -110,36 +117,22 @@ def similar_products(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     """Neighbours of each seed product, the seed itself excluded."""
     valid = valid_products(spark, base)
     seeds = query_products(valid).withColumn("_self", F.array(F.col("query_id")))
-    return knn(valid, seeds, k, "cosine", exclude_col="_self") \
+    return _knn(valid, seeds, k, "cosine", exclude_col="_self") \
         .select(F.col("query_id").alias("seed_id"), "rank", "product_id", "similarity")
 
 
-def customer_profiles(spark: SparkSession, base: str) -> DataFrame:
-    """Per customer: the mean embedding of the distinct valid products in
-    their orders (any status) and the ids of every product they saw.
-
-    The mean is Summarizer's vector aggregate, which combines partial sums
-    map-side, so a customer with many orders is not a hot task."""
-    orders = read_distinct(spark, base, "shop_orders").select("order_id", "customer_id")
-    seen = orders.join(read_table(spark, base, "order_lines").select("order_id", "product_id"),
-                       "order_id").select("customer_id", "product_id").distinct()
-    valid = valid_products(spark, base).select("product_id", "embedding")
-    profile = seen.join(valid, "product_id") \
-        .groupBy("customer_id").agg(
-            Summarizer.mean(array_to_vector(F.col("embedding"))).alias("_mean"))
-    seen_ids = seen.groupBy("customer_id").agg(F.collect_set("product_id").alias("seen"))
-    return profile.join(seen_ids, "customer_id").select(
-        "customer_id", vector_to_array("_mean", "float64").alias("profile"), "seen") \
-        .where(F.exists("profile", lambda x: x != 0.0))
-
-
 def recommend_products(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
-    """Five unseen products closest to each customer's profile."""
+    """Five unseen products closest to each customer's profile: the mean
+    embedding of the distinct valid products in their orders (any status).
+    Only each customer's set of product ids is shuffled (a partial
+    ``collect_set``, bounded by the catalogue), never vectors."""
     valid = valid_products(spark, base)
-    profiles = customer_profiles(spark, base)
-    return knn(valid, profiles, k, "cosine", query_id="customer_id", query_vec="profile",
-               exclude_col="seen") \
-        .select("customer_id", "rank", "product_id", "similarity")
+    orders = read_distinct(spark, base, "shop_orders").select("order_id", "customer_id")
+    lines = read_table(spark, base, "order_lines").select("order_id", "product_id")
+    seen = orders.join(lines, "order_id").groupBy("customer_id") \
+        .agg(F.collect_set("product_id").alias("seen"))
+    return recommend_unseen(valid, seen, k).select("customer_id", "rank", "product_id",
+                                                   "similarity")
 
 
 # ---------------------------------------------------------------- centroids
@@ -362,7 +355,7 @@ def ann_recall(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     valid = valid_products(spark, base)
     queries = query_products(valid)
     approx = ivf_query(valid, queries, 10, 5, k).select("query_id", "product_id")
-    exact = knn(valid, queries, k, "cosine").select("query_id", "product_id") \
+    exact = _knn(valid, queries, k, "cosine").select("query_id", "product_id") \
         .withColumn("_hit", F.lit(1))
     per_query = queries.select("query_id").join(
         approx.join(exact, ["query_id", "product_id"], "left")
@@ -398,7 +391,7 @@ def hybrid_product_search(spark: SparkSession, base: str, k: int = 8,
     each query product (its name is the text query)."""
     valid = valid_products(spark, base)
     queries = query_products(valid)
-    everyone = knn(valid, queries, valid.count(), "cosine", score_col="cosine")
+    everyone = _knn(valid, queries, valid.count(), "cosine", score_col="cosine")
     texts = text_scores(valid, "product_id", _product_text(),
                         query_terms(queries, "query_id", "name"))
     scored = everyone.drop("rank").join(texts.withColumnRenamed("score", "text_score"),

@@ -220,3 +220,19 @@ def test_embed_unit_and_refresh(spark, sf_small):
         assert r.model == catalogue.ENCODER_NAME
     refreshed = catalogue.refresh_embeddings(spark, sf_small)
     assert refreshed.count() == spark.read.parquet(f"{sf_small}/products.parquet").count()
+
+
+@pytest.mark.parametrize("ship", ["queries", "corpus"])
+@pytest.mark.parametrize("metric", ["cosine", "l2"])
+def test_knn_orientations_and_chunks(spark, sf_mid, monkeypatch, ship, metric):
+    from opsdeck.operators import vectors
+    from pyspark.sql import functions as F
+    valid = catalogue.valid_products(spark, sf_mid)
+    queries = catalogue.query_products(valid).withColumn("_self", F.array("query_id"))
+    want = vectors.knn(valid, queries, 5, metric, ship="corpus", exclude_col="_self")
+    monkeypatch.setattr(vectors, "MAX_BROADCAST_VECTORS", 7)
+    got = vectors.knn(valid, queries, 5, metric, ship=ship, exclude_col="_self")
+    g = sorted((r.query_id, r.rank, r.product_id, r.similarity) for r in got.collect())
+    w = sorted((r.query_id, r.rank, r.product_id, r.similarity) for r in want.collect())
+    assert [x[:3] for x in g] == [x[:3] for x in w]
+    assert [x[3] for x in g] == pytest.approx([x[3] for x in w], abs=1e-12)
