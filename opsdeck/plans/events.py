@@ -27,8 +27,8 @@ ERROR_SEVERITIES = ("error", "critical")
 MAX_BROADCAST_TOKENS = 50_000
 
 
-def _events(spark, base):
-    return read_distinct(spark, base, "app_events") \
+def _events(spark, base, where=None):
+    return read_distinct(spark, base, "app_events", where) \
         .withColumn("severity", clean_lower("severity"))
 
 
@@ -87,10 +87,9 @@ def error_rate_last_hour(spark: SparkSession, base: str) -> DataFrame:
 
     The newest instant is a scalar subquery, so the hour filter is one plan
     and nothing is collected to the driver."""
-    events = _events(spark, base)
     as_of = read_table(spark, base, "app_events").select(F.max("created_at")).scalar()
-    recent = events.where((F.col("created_at") > as_of - F.expr("INTERVAL 1 HOUR"))
-                          & (F.col("created_at") <= as_of))
+    recent = _events(spark, base, (F.col("created_at") > as_of - F.expr("INTERVAL 1 HOUR"))
+                     & (F.col("created_at") <= as_of))
     is_error = F.col("severity").isin(*ERROR_SEVERITIES)
     return recent.groupBy("origin").agg(
         F.count(F.lit(1)).alias("total_events"),
@@ -112,7 +111,7 @@ GROUP BY 1
 
 def event_backlog(spark: SparkSession, base: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Unprocessed events per origin with the oldest one and its age."""
-    pending = _events(spark, base).where(~F.col("processed")) \
+    pending = _events(spark, base, ~F.col("processed")) \
         .groupBy("origin").agg(F.count(F.lit(1)).alias("pending"),
                                F.min("created_at").alias("_oldest"))
     age = F.floor((F.unix_micros(_ts(as_of)) - F.unix_micros("_oldest"))
@@ -133,8 +132,8 @@ def event_buckets(spark: SparkSession, base: str, as_of: dt.datetime = AS_OF,
                   hours: int = 2, width_minutes: int = 10) -> DataFrame:
     """Event counts per fixed-width bucket and severity over a trailing range."""
     start = as_of - dt.timedelta(hours=hours)
-    recent = _events(spark, base).where(
-        (F.col("created_at") > _ts(start)) & (F.col("created_at") <= _ts(as_of)))
+    recent = _events(spark, base,
+                     (F.col("created_at") > _ts(start)) & (F.col("created_at") <= _ts(as_of)))
     return recent.groupBy(floor_to("created_at", width_minutes * 60).alias("bucket"),
                           "severity") \
         .agg(F.count(F.lit(1)).alias("events"))
@@ -175,15 +174,14 @@ def event_endpoint_latency(spark: SparkSession, base: str, as_of: dt.datetime =
     distinct endpoints, and the means are recombined from weighted sums
     (each pair of a group shares the group's event count).
     """
-    events = _events(spark, base).where(
-        F.col("created_at") > _ts(as_of - dt.timedelta(days=days)))
+    events = _events(spark, base, F.col("created_at") > _ts(as_of - dt.timedelta(days=days)))
     payload = field_number("payload", "latency_ms", "double")
     groups = events.groupBy("origin", "event_type").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.sum(payload).alias("pay_sum"),
         F.count(payload).alias("pay_n")) \
         .withColumn("token", F.split_part("origin", F.lit("-"), F.lit(1)))
-    records = read_distinct(spark, base, "app_logs").where(F.col("endpoint").isNotNull()) \
+    records = read_distinct(spark, base, "app_logs", F.col("endpoint").isNotNull()) \
         .groupBy("endpoint").agg(F.count(F.lit(1)).alias("n_records"),
                                  F.sum("response_time_ms").alias("resp_sum"),
                                  F.count("response_time_ms").alias("resp_n"))

@@ -24,8 +24,8 @@ UTC = dt.timezone.utc
 AS_OF = dt.datetime(2025, 12, 31, tzinfo=UTC)
 
 
-def _orders(spark, base):
-    return read_distinct(spark, base, "shop_orders")
+def _orders(spark, base, where=None):
+    return read_distinct(spark, base, "shop_orders", where)
 
 
 def _ts(value: dt.datetime):
@@ -52,8 +52,7 @@ FROM (SELECT DISTINCT * FROM shop_orders) GROUP BY 1
 def top_customers(spark: SparkSession, base: str, status: str = "paid",
                   k: int = 5) -> DataFrame:
     """Customers with the highest spend on orders of one status."""
-    per_customer = _orders(spark, base) \
-        .where(clean_lower("status") == status) \
+    per_customer = _orders(spark, base, clean_lower("status") == status) \
         .groupBy("customer_id") \
         .agg(F.count(F.lit(1)).alias("order_count"),
              F.sum("total").cast("decimal(38,2)").alias("spend"))
@@ -103,7 +102,7 @@ def recent_orders(spark: SparkSession, base: str, as_of: dt.datetime = AS_OF,
     """Orders of the last ``days`` days with customer name and line count;
     orders without lines or of unknown customers drop out."""
     cutoff = as_of - dt.timedelta(days=days)
-    orders = _orders(spark, base).where(F.col("created_at") >= _ts(cutoff))
+    orders = _orders(spark, base, F.col("created_at") >= _ts(cutoff))
     line_counts = read_table(spark, base, "order_lines") \
         .groupBy("order_id").agg(F.count(F.lit(1)).alias("line_count"))
     customers = read_table(spark, base, "shop_customers") \
@@ -348,7 +347,7 @@ def orders_page_keyset(spark: SparkSession, base: str,
     ts = _ts(cursor_ts)
     after = (F.col("created_at") < ts) | \
         ((F.col("created_at") == ts) & (F.col("order_id") < F.lit(cursor_id)))
-    orders = _orders(spark, base).where(after).select(
+    orders = _orders(spark, base, after).select(
         "order_id", "customer_id", clean_lower("status").alias("status"), "total",
         "created_at")
     return top_k(orders, _newest_first(), size, "position").select(
@@ -380,11 +379,11 @@ def orders_with_status(spark: SparkSession, base: str, status: str = "pending",
                        limit: int = 3) -> DataFrame:
     """Newest orders with a status, as a parameterised query: the status is a
     bound value, never part of the query text."""
-    orders = _orders(spark, base)
+    orders = read_table(spark, base, "shop_orders")
     found = spark.sql(
         "SELECT order_id, customer_id, lower(trim(status)) AS status, total, created_at "
         "FROM {orders} WHERE lower(trim(status)) = lower(trim(:status))",
-        args={"status": status}, orders=orders)
+        args={"status": status}, orders=orders).dropDuplicates(["order_id"])
     return top_k(found, _newest_first(), limit).select(
         "rank", "order_id", "customer_id", "status", "total", "created_at")
 
@@ -465,7 +464,7 @@ def payment_json_filter(spark: SparkSession, base: str,
     cond = F.lit(True)
     for key, value in document.items():
         cond = cond & field_is_string("payment", key, value)
-    return _orders(spark, base).where(cond).select(
+    return _orders(spark, base, cond).select(
         "order_id", "customer_id", clean_lower("status").alias("status"), "payment")
 
 

@@ -89,8 +89,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
-def read_distinct(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Scan a table and keep one row per copy key (copies are identical)."""
+def read_distinct(spark: SparkSession, base_dir: str, name: str, where=None) -> DataFrame:
+    """Scan a table and keep one row per copy key (copies are identical).
+
+    ``where`` is applied before the de-duplication: copies agree on every
+    column, so filtering first gives the same rows, and the predicate reaches
+    the Parquet reader instead of waiting behind a shuffle of the whole
+    table."""
     df = read_table(spark, base_dir, name)
+    if where is not None:
+        df = df.where(where)
     keys = COPY_KEYS.get(name)
     return df.dropDuplicates(keys) if keys else df
