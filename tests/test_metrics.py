@@ -133,3 +133,43 @@ def test_readiness_has_every_check(spark, sf_mid):
 def test_maintenance_candidates_rules(spark, sf_mid):
     for r in metrics.maintenance_candidates(spark, sf_mid).collect():
         assert r.bloated or r.stale_vacuum
+
+
+def test_alert_routing_rules(spark):
+    # Alerts made up for the test: a warning that is inhibited while a
+    # critical alert of the same instance fires, and a warning on another
+    # instance that repeats every four hours.
+    from opsdeck.plans import alerting
+    t0 = dt.datetime(2025, 12, 30, tzinfo=dt.timezone.utc)
+    h = dt.timedelta(hours=1)
+    rows = [("connections_high", "warning", "db1", None, t0, t0 + 3 * h),
+            ("connections_critical", "critical", "db1", None, t0, t0 + 2 * h),
+            ("connections_high", "warning", "db2", None, t0, None)]
+    alerts = spark.createDataFrame(rows, "rule string, severity string, instance string, "
+                                         "subject string, fired_at timestamp, resolved_at timestamp")
+    end = pd.Timestamp(t0 + 10 * h)
+    out = alerting.route_alerts(alerts, F_lit(end)).collect()
+    got = sorted((r.rule, r.instance, r.kind, r.notify_at.replace(tzinfo=dt.timezone.utc))
+                 for r in out)
+    wait = dt.timedelta(seconds=30)
+    want = sorted([
+        ("connections_critical", "db1", "firing", t0 + wait),
+        ("connections_critical", "db1", "firing", t0 + wait + h),
+        ("connections_critical", "db1", "resolved", t0 + wait + 2 * h),
+        ("connections_high", "db1", "resolved", t0 + wait + 3 * h),
+        ("connections_high", "db2", "firing", t0 + wait),
+        ("connections_high", "db2", "firing", t0 + wait + 4 * h),
+        ("connections_high", "db2", "firing", t0 + wait + 8 * h),
+    ])
+    assert got == want
+
+
+def F_lit(ts):
+    from pyspark.sql import functions as F
+    return F.lit(ts.to_pydatetime()).cast("timestamp")
+
+
+def test_alert_routing_runs(spark, sf_small):
+    from opsdeck.plans import alerting
+    rows = alerting.alert_routing(spark, sf_small).collect()
+    assert all(r.kind in ("firing", "resolved") for r in rows)
