@@ -41,6 +41,44 @@ def _convert(col: Column, source_type: str, zone: str) -> Column:
     raise ValueError(f"unsupported source type {source_type!r}")
 
 
+def reconcile(source: DataFrame, target: DataFrame, *, sums=(), times=(),
+              recent_col: str | None = None) -> DataFrame:
+    """Compare a table with its copy: row counts, sums rounded to 2 decimals,
+    minimum and maximum of time columns, column types, and (when
+    ``recent_col`` is given) the source rows newer than the copy's newest
+    row.  One row per check: check, source, target (as text) and match."""
+    def profile(df):
+        aggs = [F.count(F.lit(1)).cast("string").alias("rows")]
+        aggs += [F.round(F.sum(c), 2).cast("string").alias(f"sum_{c}") for c in sums]
+        aggs += [F.min(c).cast("string").alias(f"min_{c}") for c in times]
+        aggs += [F.max(c).cast("string").alias(f"max_{c}") for c in times]
+        return df.agg(*aggs)
+
+    names = ["rows"] + [f"sum_{c}" for c in sums] + [f"min_{c}" for c in times] + \
+        [f"max_{c}" for c in times]
+
+    def stacked(df, side):
+        return profile(df).select(F.explode(F.array(*[
+            F.struct(F.lit(n).alias("check"), F.col(n).alias(side)) for n in names]))
+            .alias("kv")).select("kv.check", f"kv.{side}")
+
+    spark = source.sparkSession
+    types = spark.createDataFrame(
+        [(f"type_{f.name}", f.dataType.simpleString()) for f in source.schema.fields],
+        "check string, source string").join(spark.createDataFrame(
+            [(f"type_{f.name}", f.dataType.simpleString()) for f in target.schema.fields],
+            "check string, target string"), "check", "full_outer")
+    checks = stacked(source, "source").join(stacked(target, "target"), "check").unionByName(types)
+    if recent_col:
+        newest = target.select(F.max(recent_col)).scalar()
+        pending = source.where(F.col(recent_col) > newest).agg(
+            F.count(F.lit(1)).cast("string").alias("source")) \
+            .select(F.lit("rows_not_copied").alias("check"), "source",
+                    F.lit("0").alias("target"))
+        checks = checks.unionByName(pending)
+    return checks.withColumn("match", F.col("source").eqNullSafe(F.col("target")))
+
+
 def convert_types(df: DataFrame, source_types: dict[str, str],
                   zone: str = "Europe/Madrid") -> DataFrame:
     """Cast every column of a source-database export by its declared source
