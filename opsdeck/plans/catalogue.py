@@ -456,6 +456,47 @@ def embed_text(text: F.Column, dim: int = WIDTH) -> F.Column:
     return encode(text)
 
 
+def rag_context(questions: DataFrame, chunks: DataFrame, faq: DataFrame, n: int = 3,
+                n_faq: int = 2) -> DataFrame:
+    """One prompt per question from its ``n`` most relevant chunks and
+    ``n_faq`` most relevant FAQ entries (cosine of hashed embeddings, shown
+    to 3 decimals).  No model is called; the prompt is the output.
+
+    questions: (question_id, question); chunks: (chunk_id, content);
+    faq: (faq_id, question, answer).  The FAQ is matched on its question."""
+    q = questions.select("question_id", "question",
+                         embed_text(F.col("question"))["embedding"].alias("embedding"))
+    c = chunks.select("chunk_id", "content",
+                      embed_text(F.col("content"))["embedding"].alias("embedding")) \
+        .where(valid_vectors(chunks, "embedding", WIDTH))
+    f = faq.select("faq_id", F.col("question").alias("faq_question"), "answer",
+                   embed_text(F.col("question"))["embedding"].alias("embedding")) \
+        .where(valid_vectors(faq, "embedding", WIDTH))
+    best_chunks = knn(c, q, n, "cosine", corpus_id="chunk_id", query_id="question_id") \
+        .join(c.select("chunk_id", "content"), "chunk_id") \
+        .groupBy("question_id").agg(F.array_sort(F.collect_list(
+            F.struct("rank", "chunk_id", "similarity", "content"))).alias("_c"))
+    best_faq = knn(f, q, n_faq, "cosine", corpus_id="faq_id", query_id="question_id") \
+        .join(f.select("faq_id", "faq_question", "answer"), "faq_id") \
+        .groupBy("question_id").agg(F.array_sort(F.collect_list(
+            F.struct("rank", "faq_id", "similarity", "faq_question", "answer"))).alias("_f"))
+    context = F.array_join(F.transform("_c", lambda x: F.format_string(
+        "[%d] (%.3f) %s", x["rank"], x["similarity"], x["content"])), "\n")
+    answers = F.array_join(F.transform("_f", lambda x: F.format_string(
+        "Q: %s (%.3f)\nA: %s", x["faq_question"], x["similarity"], x["answer"])), "\n")
+    prompt = F.concat_ws("\n\n", F.concat(F.lit("Context:\n"), F.coalesce(context, F.lit(""))),
+                         F.concat(F.lit("FAQ:\n"), F.coalesce(answers, F.lit(""))),
+                         F.concat(F.lit("Question: "), F.col("question")))
+    return q.select("question_id", "question").join(best_chunks, "question_id", "left") \
+        .join(best_faq, "question_id", "left").select(
+            "question_id", "question",
+            F.coalesce(F.transform("_c", lambda x: x["chunk_id"]),
+                       F.array().cast("array<bigint>")).alias("chunk_ids"),
+            F.coalesce(F.transform("_f", lambda x: x["faq_id"]),
+                       F.array().cast("array<bigint>")).alias("faq_ids"),
+            prompt.alias("prompt"))
+
+
 def product_embed(spark: SparkSession, base: str) -> DataFrame:
     products = read_table(spark, base, "products")
     text = F.concat_ws(". ", F.col("name"), F.col("description"))
