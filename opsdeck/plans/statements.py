@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from opsdeck.functions.common import not_monitor_statement, round_half_up
 from opsdeck.operators.ranking import top_n_per_group
 from opsdeck.session import new_output_dir
+from opsdeck.sources.sinks import append_new
 from opsdeck.sources.tables import read_table
 
 # Normalising statement text: quoted strings, then free-standing numbers,
@@ -293,17 +294,10 @@ def append_snapshot(stats: DataFrame, history_dir: str) -> None:
     """Append the latest snapshot of every server to the history table.
     Rows already present (same server, time and statement) are not added
     again, so a repeated run appends nothing."""
-    spark = stats.sparkSession
     latest = stats.groupBy("instance").agg(F.max("captured_at").alias("captured_at"))
-    current = stats.join(latest, ["instance", "captured_at"])
+    current = stats.join(latest, ["instance", "captured_at"]).select(*stats.columns)
     key = ["instance", "captured_at", "queryid", "dbname", "username"]
-    try:
-        existing = spark.read.schema(stats.schema).parquet(history_dir).select(*key)
-        current = current.join(existing, key, "left_anti")
-    except Exception as err:  # first run: no history folder yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-    current.dropDuplicates(key).write.mode("append").parquet(history_dir)
+    append_new(current.dropDuplicates(key), history_dir, key)
 
 
 def statement_regressions(spark: SparkSession, base: str) -> DataFrame:
