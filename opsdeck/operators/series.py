@@ -86,6 +86,29 @@ def previous_in_order(df: DataFrame, key: str, order_cols: Sequence[str],
     return out
 
 
+def running_max_in_order(df: DataFrame, key: str, order_cols: Sequence[str], value: Column,
+                         chunk: Column, out_col: str) -> DataFrame:
+    """``out_col`` = the largest ``value`` over the rows of the same ``key``
+    up to and including this one in ``order_cols`` order (nulls ignored).
+
+    Windows cover (key, chunk) only; each chunk also takes the largest value
+    of the earlier chunks of its key from a table with one row per chunk, so
+    a key with a large share of the rows is spread over many tasks.  The
+    chunk must not decrease along the order (a day of the order time)."""
+    framed = df.withColumn("_chunk", chunk).withColumn("_v", value)
+    w = Window.partitionBy(key, "_chunk").orderBy(*order_cols) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    local = framed.withColumn("_local", F.max("_v").over(w))
+    carry = framed.groupBy(key, "_chunk").agg(F.max("_v").alias("_cmax")) \
+        .withColumn("_carry", F.max("_cmax").over(
+            Window.partitionBy(key).orderBy("_chunk")
+            .rowsBetween(Window.unboundedPreceding, -1))) \
+        .select(key, "_chunk", "_carry")
+    return local.join(carry, [key, "_chunk"], "left") \
+        .withColumn(out_col, F.greatest("_local", "_carry")) \
+        .drop("_chunk", "_v", "_local", "_carry")
+
+
 def runs(holding: DataFrame, keys: Sequence[str], step_s: int) -> DataFrame:
     """Maximal runs of consecutive grid instants in ``holding`` (keys, t).
 
