@@ -59,8 +59,8 @@ def _close(a, b, tol):
         # A tie such as 40.245 is stored as 40.24499...; Spark rounds the
         # shortest decimal form half up, DuckDB the binary value.  Accept one
         # unit in the last rounded place.
-        return _decimals(a) == _decimals(b) and _decimals(a) > 0 and \
-            abs(float(a) - float(b)) <= 10 ** -_decimals(a) * 1.0001
+        places = max(_decimals(a), _decimals(b))
+        return 0 < places <= 4 and abs(float(a) - float(b)) <= 10 ** -places * 1.0001
     return a == b
 
 
