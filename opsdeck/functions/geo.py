@@ -47,6 +47,32 @@ def web_mercator(lon, lat) -> tuple[Column, Column]:
     return F.when(ok, x), F.when(ok, y)
 
 
+def utm(lon, lat, zone: int = 30) -> tuple[Column, Column]:
+    """WGS84 longitude and latitude to UTM easting and northing in metres
+    (northern hemisphere), by the Krüger series of the transverse Mercator
+    projection to the fourth order.  Zone 30 is centred on 3 degrees west."""
+    lon, lat = _c(lon), _c(lat)
+    a, f = 6378137.0, 1 / 298.257223563
+    k0, e_false = 0.9996, 500000.0
+    n = f / (2 - f)
+    big_a = a / (1 + n) * (1 + n ** 2 / 4 + n ** 4 / 64)
+    alpha = [n / 2 - 2 * n ** 2 / 3 + 5 * n ** 3 / 16 + 41 * n ** 4 / 180,
+             13 * n ** 2 / 48 - 3 * n ** 3 / 5 + 557 * n ** 4 / 1440,
+             61 * n ** 3 / 240 - 103 * n ** 4 / 140,
+             49561 * n ** 4 / 161280]
+    lon0 = math.radians(-183 + 6 * zone)
+    phi, lam = F.radians(lat), F.radians(lon) - F.lit(lon0)
+    e2n = 2 * math.sqrt(n) / (1 + n)
+    t = F.sinh(F.atanh(F.sin(phi)) - F.lit(e2n) * F.atanh(F.lit(e2n) * F.sin(phi)))
+    xi = F.atan2(t, F.cos(lam))
+    eta = F.atanh(F.sin(lam) / F.sqrt(F.lit(1.0) + t * t))
+    east, north = eta, xi
+    for j, aj in enumerate(alpha, start=1):
+        east = east + F.lit(aj) * F.cos(F.lit(2.0 * j) * xi) * F.sinh(F.lit(2.0 * j) * eta)
+        north = north + F.lit(aj) * F.sin(F.lit(2.0 * j) * xi) * F.cosh(F.lit(2.0 * j) * eta)
+    return F.lit(e_false) + F.lit(k0 * big_a) * east, F.lit(k0 * big_a) * north
+
+
 def strictly_inside_ring(ring_col: str, lon_col: str, lat_col: str) -> Column:
     """Planar point-in-polygon by ray casting over a closed ring given as an
     array of points (the closing edge is implied).  Points on an edge or a

@@ -26,7 +26,27 @@ def read_json_array(spark: SparkSession, path: str, schema: StructType | str,
         .option("recursiveFileLookup", "true").json(path)
 
 
-COPY_HEADER = r"^COPY\s+(\S+)\s+\(([^)]*)\)\s+FROM\s+stdin;\s*$"
+def read_logs(spark: SparkSession, path: str, fmt: str = "text", streaming: bool = False,
+              labels: dict | None = None, schema: StructType | str | None = None) -> DataFrame:
+    """Log files as rows, with the file each line came from and constant
+    labels (job, node, ...) attached.  ``fmt`` is ``text`` (one line per row,
+    column ``line``) or ``json`` (JSON lines, typed by ``schema``); with
+    ``streaming`` new files are picked up as they land."""
+    reader = spark.readStream if streaming else spark.read
+    if fmt == "json":
+        reader = reader.schema(schema) if schema is not None else reader
+        df = reader.json(path)
+    elif fmt == "text":
+        df = reader.text(path).withColumnRenamed("value", "line")
+    else:
+        raise ValueError("fmt must be text or json")
+    df = df.withColumn("file_name", F.col("_metadata.file_path"))
+    for name, value in (labels or {}).items():
+        df = df.withColumn(name, F.lit(value))
+    return df
+
+
+COPY_HEADER =r"^COPY\s+(\S+)\s+\(([^)]*)\)\s+FROM\s+stdin;\s*$"
 COPY_END = r"^\\\.$"
 
 
