@@ -99,5 +99,7 @@ def read_distinct(spark: SparkSession, base_dir: str, name: str, where=None) ->
     df = read_table(spark, base_dir, name)
     if where is not None:
         df = df.where(where)
+    # De-duplicating on the key alone hashes only the key columns; a
+    # whole-row distinct was measured slower on the wide log tables.
     keys = COPY_KEYS.get(name)
     return df.dropDuplicates(keys) if keys else df
