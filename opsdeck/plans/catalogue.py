@@ -31,6 +31,7 @@ N_QUERIES = 10
 
 
 def valid_products(spark: SparkSession, base: str) -> DataFrame:
+    """Products whose embedding is non-null, 384 wide and not all zero."""
     products = read_table(spark, base, "products")
     return products.where(valid_vectors(products, "embedding", WIDTH))
 
@@ -66,12 +67,14 @@ def cosine(a, b):
 # ---------------------------------------------------------------- exact search
 
 def product_knn_cosine(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """Exact cosine top-k neighbours of the query products among all valid products."""
     valid = valid_products(spark, base)
     return _knn(valid, query_products(valid), k, "cosine") \
         .select("query_id", "rank", "product_id", "similarity")
 
 
 def product_knn_l2_dot(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """Exact top-k neighbours by Euclidean distance and by inner product, one row per metric."""
     valid = valid_products(spark, base)
     queries = query_products(valid)
     out = None
@@ -95,6 +98,7 @@ def product_knn_filtered(spark: SparkSession, base: str, category: str = "audio"
 
 def products_above_similarity(spark: SparkSession, base: str, min_sim: float = 0.7,
                               limit: int = 20) -> DataFrame:
+    """Products at or above a cosine threshold to each query, best first, up to a limit."""
     valid = valid_products(spark, base)
     return _knn(valid, query_products(valid), limit, "cosine", min_score=min_sim) \
         .select("query_id", "rank", "product_id", "similarity")
@@ -152,6 +156,7 @@ def category_centroids(spark: SparkSession, base: str) -> DataFrame:
 
 
 def centroid_similarity(spark: SparkSession, base: str) -> DataFrame:
+    """Cosine similarity of every unordered pair of category centroids."""
     c = category_centroids(spark, base)
     a = c.select(F.col("category").alias("category_a"), F.col("centroid").alias("_a"))
     b = c.select(F.col("category").alias("category_b"), F.col("centroid").alias("_b"))
@@ -217,6 +222,7 @@ def similarity_histogram(spark: SparkSession, base: str) -> DataFrame:
 
 
 def embedding_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Rows with and without an embedding, all-zero embeddings and the widths found."""
     p = read_table(spark, base, "products")
     e = F.col("embedding")
     return p.agg(
@@ -331,6 +337,7 @@ def ivf_search(spark: SparkSession, base: str, lists: int = 10, probes: int = 5,
 
 def ivf_query(valid: DataFrame, queries: DataFrame, lists: int, probes: int,
               k: int) -> DataFrame:
+    """Inverted-file search of ``queries`` over ``valid`` with ``lists`` clusters and ``probes`` probes."""
     indexed, centres = ivf_build(valid, lists)
     unit = np.vstack([c / (np.linalg.norm(c) or 1.0) for c in centres])
 
@@ -376,6 +383,7 @@ def _product_text():
 
 
 def product_text_rank(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Text relevance of products to the fixed text queries, top k per query."""
     products = read_table(spark, base, "products")
     queries = spark.createDataFrame(TEXT_QUERIES, "query_id string, text string")
     scores = text_scores(products, "product_id", _product_text(),
@@ -498,6 +506,7 @@ def rag_context(questions: DataFrame, chunks: DataFrame, faq: DataFrame, n: int
 
 
 def product_embed(spark: SparkSession, base: str) -> DataFrame:
+    """Hash-encoder embedding of each product's name and description, with token count and encoder name."""
     products = read_table(spark, base, "products")
     text = F.concat_ws(". ", F.col("name"), F.col("description"))
     return products.select("product_id", embed_text(text).alias("_e")) \

@@ -49,10 +49,12 @@ def visible(p: Principal, tenant_col: str | None = None) -> Column:
 
 
 def apply_row_policies(orders: DataFrame, p: Principal) -> DataFrame:
+    """Rows of ``orders`` visible to principal ``p``."""
     return orders.where(visible(p))
 
 
 def row_policy_view(spark: SparkSession, base: str) -> DataFrame:
+    """Orders visible to the northern regional agent."""
     orders = read_distinct(spark, base, "shop_orders")
     return apply_row_policies(orders, AGENT_NORTH).select(
         "order_id", "customer_id", clean_lower("status").alias("status"),
@@ -79,6 +81,7 @@ def check_writes(rows: DataFrame, p: Principal) -> DataFrame:
 
 
 def write_policy_check(spark: SparkSession, base: str) -> DataFrame:
+    """Every order taken as a write by the northern agent, accepted or rejected."""
     return check_writes(read_distinct(spark, base, "shop_orders"), AGENT_NORTH)
 
 

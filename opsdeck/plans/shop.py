@@ -295,6 +295,7 @@ WHERE rank <= 10
 
 
 def priciest_products(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The most expensive products, null prices last."""
     products = read_table(spark, base, "products").select(
         "product_id", "sku", "name", "price", "stock")
     ranked = top_k(products, [F.col("price").desc_nulls_last(), F.col("product_id").asc()], k)

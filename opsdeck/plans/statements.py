@@ -25,6 +25,7 @@ NUMBER_IN_STATS = r"(?<![A-Za-z0-9_$])[0-9]+(\.[0-9]+)?(?![A-Za-z0-9_$])"
 
 
 def normalise_statement(c, number_pattern: str = NUMBER_IN_STATS):
+    """Statement text with literals replaced by placeholders and blanks collapsed."""
     c = F.col(c) if isinstance(c, str) else c
     text = F.regexp_replace(c, QUOTED, "?")
     text = F.regexp_replace(text, number_pattern, "?")
@@ -301,6 +302,7 @@ def append_snapshot(stats: DataFrame, history_dir: str) -> None:
 
 
 def statement_regressions(spark: SparkSession, base: str) -> DataFrame:
+    """Append the latest snapshot to a history table and report regressions."""
     stats = read_table(spark, base, "statement_stats")
     append_snapshot(stats, new_output_dir(spark, "statement_history"))
     return regressions(stats)
