@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from opsdeck.functions.common import not_monitor_statement, round_half_up
 from opsdeck.operators.ranking import top_n_per_group
+from opsdeck.operators.series import previous_in_order
 from opsdeck.session import new_output_dir
 from opsdeck.sources.sinks import append_new
 from opsdeck.sources.tables import read_table
@@ -260,6 +261,27 @@ FROM s GROUP BY 1
 """
 
 
+def statement_deltas(spark: SparkSession, base: str) -> DataFrame:
+    """Per statement and snapshot: calls, time, rows and blocks added since
+    the statement's previous snapshot.  The counters are cumulative; when
+    calls fall, statistics were reset and the snapshot's own values are the
+    delta.  The previous snapshot comes from day-chunked windows with a
+    carry, so a statement captured for years is not sorted in one task."""
+    key_cols = ["instance", "queryid", "dbname", "username"]
+    counters = ["calls", "total_exec_time", "rows", "shared_blks_hit", "shared_blks_read",
+                "temp_blks_written", "wal_bytes"]
+    stats = read_table(spark, base, "statement_stats") \
+        .dropDuplicates(["instance", "captured_at", *key_cols[1:]]) \
+        .withColumn("_k", F.to_json(F.struct(*key_cols)))
+    paired = previous_in_order(stats, "_k", ["captured_at"], counters, F.to_date("captured_at"))
+    reset = F.col("calls") < F.col("prev_calls")
+    deltas = [F.when(F.col("prev_captured_at").isNull() | reset, F.col(c))
+              .otherwise(F.col(c) - F.col(f"prev_{c}")).alias(f"{c}_delta") for c in counters]
+    return paired.select(*key_cols, "captured_at",
+                         F.col("prev_captured_at").alias("previous_at"),
+                         F.coalesce(reset, F.lit(False)).alias("reset"), *deltas)
+
+
 def regressions(stats: DataFrame, n: int = 15, min_delta_ms: float = 20.0) -> DataFrame:
     """Compare each statement at its server's latest snapshot with the same
     statement at its previous snapshot; keep those whose mean moved more than
