@@ -282,6 +282,26 @@ def statement_deltas(spark: SparkSession, base: str) -> DataFrame:
                          F.coalesce(reset, F.lit(False)).alias("reset"), *deltas)
 
 
+def statement_trends(spark: SparkSession, base: str) -> DataFrame:
+    """Per server, snapshot and normalised statement text: calls, execution
+    time, mean time and rows of the interval since the previous snapshot,
+    from the per-statement deltas (the monitor's own statement left out)."""
+    deltas = statement_deltas(spark, base)
+    texts = read_table(spark, base, "statement_stats") \
+        .where(not_monitor_statement("query")) \
+        .select("instance", "captured_at", "queryid", "dbname", "username",
+                normalise_statement("query").alias("statement")) \
+        .dropDuplicates(["instance", "captured_at", "queryid", "dbname", "username"])
+    joined = deltas.join(texts, ["instance", "captured_at", "queryid", "dbname", "username"])
+    per = joined.groupBy("instance", "captured_at", "statement").agg(
+        F.sum("calls_delta").alias("calls"), F.sum("total_exec_time_delta").alias("total_ms"),
+        F.sum("rows_delta").alias("rows"), F.count(F.lit(1)).alias("statements"))
+    return per.select("instance", "captured_at", "statement", "statements", "calls",
+                      round_half_up("total_ms", 3).alias("total_ms"),
+                      round_half_up(F.try_divide(F.col("total_ms"), F.col("calls")), 3)
+                      .alias("mean_ms"), "rows")
+
+
 def regressions(stats: DataFrame, n: int = 15, min_delta_ms: float = 20.0) -> DataFrame:
     """Compare each statement at its server's latest snapshot with the same
     statement at its previous snapshot; keep those whose mean moved more than

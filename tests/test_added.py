@@ -25,6 +25,20 @@ def test_trip_stops_brute_force(spark, sf_mid):
     assert got == want
 
 
+def test_statement_trends_add_up(spark, sf_mid):
+    from pyspark.sql import functions as F
+    trends = statements.statement_trends(spark, sf_mid)
+    deltas = statements.statement_deltas(spark, sf_mid)
+    stats = spark.read.parquet(f"{sf_mid}/statement_stats.parquet")
+    monitor = stats.where(F.lower("query").contains("pg_stat_statements")) \
+        .select("instance", "captured_at", "queryid", "dbname", "username").distinct()
+    kept = deltas.join(monitor, ["instance", "captured_at", "queryid", "dbname", "username"],
+                       "left_anti")
+    want = kept.groupBy("instance", "captured_at").agg(F.sum("calls_delta").alias("c"))
+    got = trends.groupBy("instance", "captured_at").agg(F.sum("calls").alias("c"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_statement_deltas(spark, sf_mid):
     rows = statements.statement_deltas(spark, sf_mid).collect()
     assert rows
