@@ -598,3 +598,15 @@ SELECT check_name, CAST(value AS DECIMAL(38,2)) AS value FROM (
   UNION ALL SELECT 'sum_line_amount', (SELECT coalesce(sum(qty * unit_price), 0) FROM order_lines WHERE order_id IN (SELECT order_id FROM o))
   UNION ALL SELECT 'orders_total_mismatch', (SELECT count(*) FROM o JOIN ls USING (order_id) WHERE o.total IS NOT NULL AND o.total <> ls.amt))
 """
+
+
+PAYMENT_JSON_FILTER_SQL = """
+SELECT order_id, customer_id, lower(trim(status)) AS status, payment
+FROM (SELECT DISTINCT * FROM shop_orders)
+WHERE CASE WHEN json_valid(payment)
+           THEN coalesce(json_type(payment, '$.gateway') = 'VARCHAR'
+                         AND json_extract_string(payment, '$.gateway') = 'paynova'
+                         AND json_type(payment, '$.currency') = 'VARCHAR'
+                         AND json_extract_string(payment, '$.currency') = 'EUR', false)
+           ELSE false END
+"""
