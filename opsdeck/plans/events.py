@@ -228,3 +228,17 @@ def substring_join(needles: DataFrame, texts: DataFrame, needle_col: str,
     via_gram = grams.join(long_, "_gram").where(cond).drop("_gram")
     via_short = texts.join(F.broadcast(short), cond)
     return via_gram.unionByName(via_short)
+
+
+EVENT_ENDPOINT_LATENCY_SQL = """
+WITH e AS (SELECT DISTINCT * FROM app_events WHERE created_at > TIMESTAMPTZ '2025-12-24 00:00:00+00'),
+l AS (SELECT DISTINCT * FROM app_logs WHERE endpoint IS NOT NULL),
+p AS (SELECT e.origin, e.event_type, l.response_time_ms,
+             CASE WHEN json_valid(e.payload) THEN TRY_CAST(json_extract_string(e.payload, '$.latency_ms') AS DOUBLE) END AS lat
+      FROM e JOIN l ON contains(l.endpoint, split_part(e.origin, '-', 1))),
+g AS (SELECT origin, event_type, count(*) AS pairs, round(avg(response_time_ms), 2) AS avg_response_ms,
+             round(avg(lat), 2) AS avg_payload_ms FROM p GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY pairs DESC, origin, event_type) AS INT) AS rank, origin, event_type,
+       pairs, avg_response_ms, avg_payload_ms
+FROM g ORDER BY rank LIMIT 20
+"""
