@@ -1,6 +1,7 @@
 """Order-insensitive comparison of a Spark result with a DuckDB query over
 the same Parquet tables."""
 
+import datetime
 import decimal
 import glob
 import math
@@ -35,10 +36,14 @@ def _norm(v):
     if isinstance(v, float) or hasattr(v, "dtype"):
         v = v.item() if hasattr(v, "item") else v
         return None if isinstance(v, float) and math.isnan(v) else v
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if type(v) is datetime.date:
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "isoformat") and getattr(v, "tzinfo", None) is not None:
-        return v.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     return v
 
 
