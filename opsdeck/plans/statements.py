@@ -406,3 +406,24 @@ SELECT t.instance, CAST(t.rank AS INT) AS rank, t.queryid, t.calls, round(t.tota
        CAST(coalesce(q.top_wait_samples, 0) AS BIGINT) AS top_wait_samples
 FROM t LEFT JOIN q USING (instance, queryid)
 """
+
+
+STATEMENT_DELTAS_SQL = """
+WITH p AS (SELECT *, lag(captured_at) OVER w AS previous_at, lag(calls) OVER w AS p_calls,
+                  lag(total_exec_time) OVER w AS p_time, lag(rows) OVER w AS p_rows,
+                  lag(shared_blks_hit) OVER w AS p_hit, lag(shared_blks_read) OVER w AS p_read,
+                  lag(temp_blks_written) OVER w AS p_temp, lag(wal_bytes) OVER w AS p_wal
+           FROM (SELECT DISTINCT * FROM statement_stats)
+           WINDOW w AS (PARTITION BY instance, queryid, dbname, username ORDER BY captured_at)),
+f AS (SELECT *, previous_at IS NULL OR calls < p_calls AS fresh FROM p)
+SELECT instance, queryid, dbname, username, captured_at, previous_at,
+       coalesce(calls < p_calls, false) AS reset,
+       CASE WHEN fresh THEN calls ELSE calls - p_calls END AS calls_delta,
+       CASE WHEN fresh THEN total_exec_time ELSE total_exec_time - p_time END AS total_exec_time_delta,
+       CASE WHEN fresh THEN rows ELSE rows - p_rows END AS rows_delta,
+       CASE WHEN fresh THEN shared_blks_hit ELSE shared_blks_hit - p_hit END AS shared_blks_hit_delta,
+       CASE WHEN fresh THEN shared_blks_read ELSE shared_blks_read - p_read END AS shared_blks_read_delta,
+       CASE WHEN fresh THEN temp_blks_written ELSE temp_blks_written - p_temp END AS temp_blks_written_delta,
+       CASE WHEN fresh THEN wal_bytes ELSE wal_bytes - p_wal END AS wal_bytes_delta
+FROM f
+"""
