@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsdeck.session import shared_dir
+
 # Runs of these characters separate words.
 BLANKS = r"[\x20\x09-\x0D]+"
 # Separators where only ASCII letters, digits and all non-ASCII characters form words.
@@ -20,6 +22,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the cluster's shared checkpoint folder, for results
+    that several later steps read or that cost much to compute again."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only.  ``lower`` does that for pure ASCII texts and is
     much faster there; other texts go through ``translate``."""
