@@ -48,19 +48,25 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds
 
 
-def match_spans(text: Column, pattern: str, kind: int, accept=None) -> Column:
+def no_spans() -> Column:
+    return F.expr(f"cast(array() as array<{SPAN}>)")
+
+
+def match_spans(text: Column, pattern: str, kind: int, accept=None,
+                gate: str | None = None) -> Column:
     """Start and end (code points, end exclusive) of every leftmost
     non-overlapping match, as an array of ``SPAN`` structs.
 
     Spark has no function that gives match positions, so the text is split at
     the matches and the lengths of gaps and matches are summed.  ``accept``
     maps a matched string to a boolean; matches it refuses are dropped after
-    matching.  Texts without a match cost one search.
+    matching.  Texts without a match of ``gate`` (by default the pattern itself) have no
+    spans and cost one search.
     """
     found = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"))
     start = F.struct(F.lit(0).cast("long").alias("at"),
-                     F.expr(f"cast(array() as array<{SPAN}>)").alias("spans"))
+                     no_spans().alias("spans"))
 
     def step(acc: Column, part: Column) -> Column:
         begin = acc["at"] + F.length(part["gap"])
@@ -73,8 +79,25 @@ def match_spans(text: Column, pattern: str, kind: int, accept=None) -> Column:
                         F.when(keep, F.array_append(acc["spans"], span))
                         .otherwise(acc["spans"]).alias("spans"))
 
-    return F.when(text.rlike(pattern), F.aggregate(found, start, step, lambda acc: acc["spans"])) \
-        .otherwise(F.expr(f"cast(array() as array<{SPAN}>)"))
+    return F.when(text.rlike(gate or pattern),
+                  F.aggregate(found, start, step, lambda acc: acc["spans"])).otherwise(no_spans())
+
+
+def apart_from(spans: Column, others: Column) -> Column:
+    """The spans that overlap none of the others."""
+    return F.filter(spans, lambda s: ~F.exists(
+        others, lambda o: (s["start"] < o["end"]) & (o["start"] < s["end"])))
+
+
+def sample_rate(df: DataFrame, rows: int) -> float:
+    """The share of rows to keep so that about ``rows`` remain."""
+    return min(1.0, rows / max(df.count(), 1))
+
+
+def hash_sample(df: DataFrame, column: str, rate: float) -> DataFrame:
+    """The rows whose hashed column falls in the lowest ``rate`` of all hashes."""
+    steps = 1 << 30
+    return df.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(column)), F.lit(steps)) < int(rate * steps))
 
 
 def spans_text(spans: Column, kinds: Sequence[str]) -> Column:
