@@ -230,6 +230,12 @@ def add_score(docs: DataFrame, scorer: Scorer, text_col: str = "text") -> DataFr
     return counted.select("row.*", scorer.score(F.col("n")).alias("toxicity"))
 
 
+def drop_toxic(docs: DataFrame, scorer: Scorer, text_col: str = "text", least: float = 0.5) -> DataFrame:
+    """The documents that score under ``least``, with all their columns."""
+    scored = add_score(docs.select(F.struct("*").alias("document"), F.col(text_col).alias("text")), scorer)
+    return scored.where(F.col("toxicity") < least).select("document.*")
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labelled ones."""
     docs = textcols.read_table(spark, tables_dir, "documents").select("doc_id", "text")
