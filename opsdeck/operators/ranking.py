@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsdeck.session import shared_dir
+
 
 def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                     n: int, rank_col: str = "rank") -> DataFrame:
@@ -46,6 +48,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str]
     return out.select(*keys, *[F.col(f"_best.{c}").alias(prefix + c) for c in fields])
 
 
+def _ranged(df: DataFrame, parts: int, order: Sequence[Column]) -> DataFrame:
+    """Range-partitioned rows with their partition number, stored once.
+
+    Range boundaries come from a sample and can differ between two plans over the same
+    rows, so numbering and counting must both read this stored copy.
+    """
+    shared_dir(df.sparkSession)
+    return df.repartitionByRange(parts, *order) \
+        .withColumn("_part", F.spark_partition_id()).checkpoint()
+
+
 def global_row_number(df: DataFrame, order: Sequence[Column], col_name: str,
                       num_partitions: int | None = None) -> DataFrame:
     """Number rows 1..N in ``order`` across the whole table.
@@ -56,8 +69,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], col_name: str,
     per range).
     """
     parts = num_partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(parts, *order) \
-        .withColumn("_part", F.spark_partition_id())
+    ranged = _ranged(df, parts, order)
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
@@ -81,8 +93,7 @@ def rank_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
     """
     parts = num_partitions or df.sparkSession.sparkContext.defaultParallelism
     key_cols = [F.col(k) for k in keys]
-    ranged = df.repartitionByRange(parts, *key_cols, *order) \
-        .withColumn("_part", F.spark_partition_id())
+    ranged = _ranged(df, parts, [*key_cols, *order])
     local = ranged.withColumn(
         "_local",
         F.row_number().over(Window.partitionBy("_part", *keys).orderBy(*order)))
