@@ -8,6 +8,8 @@ ever-deeper plan.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +17,7 @@ from opsdeck.session import shared_dir
 
 
 def hierarchy(nodes: DataFrame, edges: DataFrame, *, node_col: str = "node",
-              parent_col: str = "parent", child_col: str = "child",
-              max_depth: int = 100) -> DataFrame:
+              parent_col: str = "parent", child_col: str = "child") -> DataFrame:
     """Descend from every node that is nobody's child.  One row per path:
     node, its parent on the path, level (0 for roots) and the path from the
     root.  A step back onto the path is not taken, so cycles end."""
@@ -29,7 +30,7 @@ def hierarchy(nodes: DataFrame, edges: DataFrame, *, node_col: str = "node",
                             .alias("parent"), F.lit(0).alias("level"),
                             F.array("node").alias("path"))
     out = frontier
-    for level in range(1, max_depth + 1):
+    for level in count(1):
         step = frontier.join(e, frontier.node == e._p).where(
             ~F.array_contains("path", F.col("_c"))).select(
             F.col("_c").alias("node"), F.col("node").alias("parent"),

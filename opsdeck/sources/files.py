@@ -11,9 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Largest number of COPY headers and terminators shipped to every task.
-MAX_BLOCK_MARKERS = 1_000_000
-
+from opsdeck.operators.series import running_max_in_order
 
 def read_json_array(spark: SparkSession, path: str, schema: StructType | str,
                     options: dict | None = None) -> DataFrame:
@@ -46,7 +44,7 @@ def read_logs(spark: SparkSession, path: str, fmt: str = "text", streaming: bool
     return df
 
 
-COPY_HEADER =r"^COPY\s+(\S+)\s+\(([^)]*)\)\s+FROM\s+stdin;\s*$"
+COPY_HEADER = r"^COPY\s+(\S+)\s+\(([^)]*)\)\s+FROM\s+stdin;\s*$"
 COPY_END = r"^\\\.$"
 
 
@@ -64,50 +62,42 @@ def dump_blocks(spark: SparkSession, path: str) -> DataFrame:
     """Data lines of every COPY block of the plain dumps under ``path``, with
     the block's table name and column list.
 
-    Headers and terminators are few, so they form a small table (checked
-    against MAX_BLOCK_MARKERS) that every line meets in a broadcast range
-    join on (file, position)."""
-    lines = _ordered_lines(spark, path).withColumn("_pos", F.struct("_block", "_row"))
-    markers = lines.where(F.col("line").rlike(COPY_HEADER) | F.col("line").rlike(COPY_END))
-    if markers.count() > MAX_BLOCK_MARKERS:
-        raise ValueError("too many COPY blocks to ship; split the dump files")
-    headers = markers.where(F.col("line").rlike(COPY_HEADER)).select(
-        "file", F.col("_pos").alias("_start"),
-        F.regexp_extract("line", COPY_HEADER, 1).alias("table"),
-        F.split(F.regexp_replace(F.regexp_extract("line", COPY_HEADER, 2), r"\s+", ""), ",")
-        .alias("columns"))
-    ends = markers.where(F.col("line").rlike(COPY_END)).select(
-        F.col("file").alias("_efile"), F.col("_pos").alias("_end"))
-    bounded = headers.join(ends, (headers.file == ends._efile) & (ends._end > headers._start),
-                           "left") \
-        .groupBy("file", "_start", "table", "columns").agg(F.min("_end").alias("_end"))
-    blocks = F.broadcast(bounded.withColumnRenamed("file", "_bfile"))
-    inside = (lines.file == F.col("_bfile")) & (lines._pos > F.col("_start")) & \
-        (F.col("_end").isNull() | (lines._pos < F.col("_end")))
-    return lines.join(blocks, inside).select("table", "columns", "line")
+    The last header or terminator up to each line says whether the line is inside a
+    block.  It is found per split of a file, with a carry from earlier splits, so neither
+    long files nor many blocks gather in one task."""
+    header = F.col("line").rlike(COPY_HEADER)
+    columns = F.split(F.regexp_replace(F.regexp_extract("line", COPY_HEADER, 2), r'[\s"]+', ""), ",")
+    marker = F.when(header | F.col("line").rlike(COPY_END), F.struct(
+        "_block", "_row", F.when(header, F.regexp_extract("line", COPY_HEADER, 1)).alias("table"),
+        columns.alias("columns")))
+    lines = running_max_in_order(_ordered_lines(spark, path), "file", ["_block", "_row"], marker,
+                                 F.col("_block"), "_marker")
+    return lines.where(F.col("_marker.table").isNotNull() & (F.col("_row") != F.col("_marker._row"))) \
+        .select("_marker.table", "_marker.columns", "line")
 
 
 def _unescape(c):
-    """COPY text escapes: backslash sequences for tab, newline, return and
-    backslash itself."""
-    c = F.regexp_replace(c, r"\\t", "\t")
-    c = F.regexp_replace(c, r"\\n", "\n")
-    c = F.regexp_replace(c, r"\\r", "\r")
-    return F.regexp_replace(c, r"\\\\", "\\\\")
+    """COPY text escapes.  The text is cut at escaped backslashes first, so a backslash
+    before a plain letter is never taken for the start of another escape."""
+    def letters(part):
+        for letter, sign in zip("bfnrtv", "\b\f\n\r\t\v"):
+            part = F.replace(part, F.lit("\\" + letter), F.lit(sign))
+        return part
+    return F.array_join(F.transform(F.split(c, r"\\\\", -1), letters), "\\")
 
 
 def read_dump(spark: SparkSession, path: str, table: str,
               schema: StructType | str) -> DataFrame:
     """Typed rows of one table's COPY blocks: tab-separated fields, ``\\N``
     for null, values cast to ``schema`` (a field that does not cast is
-    null)."""
+    null).  Fields are found by the header's column list; a column it lacks is null."""
     if isinstance(schema, str):
         schema = spark.createDataFrame([], schema).schema
     rows = dump_blocks(spark, path).where(F.col("table").isin(table, f"public.{table}"))
     fields = F.split("line", "\t")
     cols = []
-    for i, field in enumerate(schema.fields):
-        raw = fields[i]
+    for field in schema.fields:
+        raw = F.get(fields, (F.array_position("columns", field.name) - 1).cast("int"))
         value = F.when(raw == F.lit("\\N"), F.lit(None)).otherwise(_unescape(raw))
         cols.append(value.try_cast(field.dataType).alias(field.name))
     return rows.select(*cols)
