@@ -274,7 +274,7 @@ def product_clusters(spark: SparkSession, base: str, k: int = 5, starts: int = 1
     model = fit_kmeans(points, k, starts, seed)
     centres = [np.asarray(c, dtype=np.float64) for c in model.clusterCenters()]
     assigned = _assign(points, centres)
-    for _ in range(50):
+    while True:
         stats = assigned.groupBy("cluster").agg(
             Summarizer.mean(F.col("features")).alias("_m")).collect()
         new = {r.cluster: r._m.toArray() for r in stats}
@@ -432,8 +432,8 @@ def description_chunks(spark: SparkSession, base: str, words: int = 100) -> Data
 
 # ---------------------------------------------------------------- embedding
 
-ENCODER_NAME = "feature-hash-512"
-ENCODER_WIDTH = 512
+ENCODER_NAME = "feature-hash-384"
+ENCODER_WIDTH = 384
 
 
 def _hash_vector(text: str, width: int) -> np.ndarray:
@@ -505,6 +505,17 @@ def rag_context(questions: DataFrame, chunks: DataFrame, faq: DataFrame, n: int
             prompt.alias("prompt"))
 
 
+def help_prompts(spark: SparkSession, base: str) -> DataFrame:
+    """A prompt for every question of the help texts, from their document chunks and FAQ entries."""
+    texts = read_table(spark, base, "help_texts").where(F.col("content").isNotNull())
+    return rag_context(
+        texts.where("kind = 'question'").select(F.col("text_id").alias("question_id"),
+                                                F.col("content").alias("question")),
+        texts.where("kind = 'chunk'").select(F.col("text_id").alias("chunk_id"), "content"),
+        texts.where("kind = 'faq'").select(F.col("text_id").alias("faq_id"),
+                                           F.col("content").alias("question"), "answer"))
+
+
 def product_embed(spark: SparkSession, base: str) -> DataFrame:
     """Hash-encoder embedding of each product's name and description, with token count and encoder name."""
     products = read_table(spark, base, "products")
@@ -514,19 +525,14 @@ def product_embed(spark: SparkSession, base: str) -> DataFrame:
 
 
 def refresh_embeddings(spark: SparkSession, base: str) -> DataFrame:
-    """Next version of the product vectors: products whose price-list entry
-    was inserted or updated get vectors recomputed from their current text;
-    the others keep theirs."""
+    """Next version of the product vectors, flagging products whose price-list entry was inserted or
+    updated.  All vectors come from the same encoder, so they can be compared with each other."""
     products = read_table(spark, base, "products")
     changed = read_distinct(spark, base, "row_changes") \
         .where((F.col("table_name") == "price_list") & F.col("op").isin("INSERT", "UPDATE")) \
         .select(F.col("row_key").alias("product_id")).distinct() \
         .withColumn("_changed", F.lit(True))
     text = F.concat_ws(". ", F.col("name"), F.col("description"))
-    joined = products.join(changed, "product_id", "left")
-    fresh = joined.where(F.col("_changed")).select(
+    return products.join(changed, "product_id", "left").select(
         "product_id", embed_text(text)["embedding"].alias("embedding"),
-        F.lit(True).alias("refreshed"))
-    kept = joined.where(F.col("_changed").isNull()).select(
-        "product_id", "embedding", F.lit(False).alias("refreshed"))
-    return fresh.unionByName(kept)
+        F.coalesce("_changed", F.lit(False)).alias("refreshed"))

@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsdeck.functions.common import clean_lower, round_half_up
-from opsdeck.functions.jsonfields import field_is_string, field_number
+from opsdeck.functions.jsonfields import ROW_JSON, field_is_string, field_number
 from opsdeck.operators.ranking import (global_row_number, latest_per_key,
                                        top_k, top_n_per_group)
+from opsdeck.session import new_output_dir
+from opsdeck.sources.sinks import read_quarters, write_by_quarter
 from opsdeck.sources.tables import read_distinct, read_table
 
 UTC = dt.timezone.utc
@@ -427,12 +429,30 @@ def table_rows_as_json(spark: SparkSession, base: str,
     for name in tables:
         df = read_table(spark, base, name)
         part = df.select(F.lit(name).alias("table_name"),
-                         F.to_json(F.struct(*df.columns),
-                                   {"ignoreNullFields": "false"}).alias("row_json"))
+                         F.to_json(F.struct(*df.columns), ROW_JSON).alias("row_json"))
         out = part if out is None else out.unionByName(part)
     return out
 
 
+def order_date_range(spark: SparkSession, base: str) -> DataFrame:
+    """Orders of the third quarter of 2025 up to the start of its last day, answered from a table
+    partitioned by quarter; only that quarter's files are read."""
+    columns = ["order_id", "customer_id", "status", "total", "region", "created_at"]
+    out = new_output_dir(spark, "order_date_range")
+    orders = read_distinct(spark, base, "shop_orders").select(*columns)
+    write_by_quarter(orders, out, "created_at")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in orders.schema)
+    return read_quarters(spark, out, schema, "created_at", "2025-07-01T00:00:00Z", "2025-09-30T00:00:00Z")
+
+
+ORDER_DATE_RANGE_SQL = """
+SELECT DISTINCT order_id, customer_id, status, total, region, created_at,
+       CAST(date_trunc('quarter', created_at AT TIME ZONE 'UTC') AS DATE) AS quarter
+FROM shop_orders
+WHERE created_at BETWEEN TIMESTAMPTZ '2025-07-01 00:00:00+00' AND TIMESTAMPTZ '2025-09-30 00:00:00+00'
+"""
+
+
 # ---------------------------------------------------------------- quality
 
 def duplicate_customers(spark: SparkSession, base: str) -> DataFrame:

@@ -51,6 +51,12 @@ SCHEMAS = {
         "wait_event STRING, backend_start TIMESTAMP, xact_start TIMESTAMP, "
         "query_start TIMESTAMP, queryid BIGINT, query STRING, "
         "blocking_pids ARRAY<INT>"),
+    "locks": (
+        "lock_id BIGINT, sampled_at TIMESTAMP, instance STRING, pid INT, locktype STRING, "
+        "relation STRING, mode STRING, granted BOOLEAN"),
+    "help_texts": (
+        "text_id BIGINT, kind STRING, content STRING, answer STRING, category STRING, "
+        "document_name STRING, chunk_index INT, embedding ARRAY<FLOAT>"),
     "metric_samples": (
         "metric STRING, instance STRING, job STRING, datname STRING, "
         "relname STRING, ts TIMESTAMP, value DOUBLE"),

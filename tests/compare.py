@@ -20,13 +20,17 @@ def duckdb_frame(base_dir: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).fetchdf()
 
 
+class Exact(float):
+    """A decimal value: compared without the slack that rounded doubles get."""
+
+
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, decimal.Decimal):
-        return float(v)
+        return Exact(v)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -59,8 +63,12 @@ def _close(a, b, tol):
         return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) \
             and not isinstance(a, bool) and not isinstance(b, bool):
+        if isinstance(a, Exact) or isinstance(b, Exact):
+            tol = 1e-12
         if math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol):
             return True
+        if isinstance(a, Exact) or isinstance(b, Exact):
+            return False
         # A tie such as 40.245 is stored as 40.24499...; Spark rounds the
         # shortest decimal form half up, DuckDB the binary value.  Accept one
         # unit in the last rounded place.
