@@ -13,6 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +49,9 @@ def _chunks(df: DataFrame, id_col: str, cols: list[str]) -> Iterator[pd.DataFram
     pieces = -(-total * 5 // (MAX_BROADCAST_VECTORS * 4))
     bucketed = df.withColumn("_chunk", F.pmod(F.xxhash64(id_col), F.lit(pieces)))
     for i in range(pieces):
-        yield bucketed.where(F.col("_chunk") == i).select(*cols).toPandas()
+        chunk = bucketed.where(F.col("_chunk") == i).select(*cols).toPandas()
+        if len(chunk):
+            yield chunk
 
 
 def _matrix(series: pd.Series) -> np.ndarray:
@@ -269,12 +273,12 @@ def recommend_unseen(corpus: DataFrame, seen: DataFrame, k: int, *,
     Only the id lists travel with the users; each task averages the shipped
     vectors of a user's seen items itself.  Seen ids missing from the corpus
     do not count towards the mean but are still excluded; a user with no
-    known item, or a zero mean, gets no rows.  The corpus is shipped in one
-    checked chunk (the profile needs every seen vector at hand)."""
+    known item, or a zero mean, gets no rows.  A corpus too large to ship at once is
+    joined with the seen ids to average them, and then searched chunk by chunk."""
     c = corpus.select(F.col(corpus_id).alias("_cid"), F.col(vec_col).alias("_cvec"))
     n = c.count()
     if n > MAX_BROADCAST_VECTORS:
-        raise ValueError(f"{n} corpus vectors exceed the shipped limit {MAX_BROADCAST_VECTORS}")
+        return _recommend_by_join(c, seen, k, corpus_id, user_col, seen_col)
     spark = corpus.sparkSession
     pdf = c.toPandas().sort_values("_cid", kind="stable")
     payload = spark.sparkContext.broadcast(
@@ -322,3 +326,17 @@ def recommend_unseen(corpus: DataFrame, seen: DataFrame, k: int, *,
     out = lists.mapInPandas(run, "_user long, _cid long, _score double, rank int")
     return out.select(F.col("_user").alias(user_col), F.col("_cid").alias(corpus_id),
                       F.col("_score").alias("similarity"), "rank")
+
+
+def _recommend_by_join(corpus: DataFrame, seen: DataFrame, k: int, corpus_id: str, user_col: str,
+                       seen_col: str) -> DataFrame:
+    """``recommend_unseen`` for a corpus (_cid, _cvec) of any size."""
+    items = seen.select(F.col(user_col).alias("_user"), F.explode(seen_col).alias("_cid"))
+    means = items.join(corpus, "_cid").groupBy("_user").agg(
+        Summarizer.mean(array_to_vector("_cvec")).alias("_mean"))
+    lists = seen.select(F.col(user_col).alias("_user"), F.col(seen_col).alias("_seen"))
+    profiles = means.join(lists, "_user").select(
+        "_user", "_seen", vector_to_array("_mean", "float64").alias("_profile"))
+    return knn(corpus, profiles, k, "cosine", corpus_id="_cid", query_id="_user", vec_col="_cvec",
+               query_vec="_profile", exclude_col="_seen", ship="corpus") \
+        .select(F.col("_user").alias(user_col), F.col("_cid").alias(corpus_id), "similarity", "rank")

@@ -74,3 +74,13 @@ def test_vectors_have_unit_length_and_questions_get_prompts(spark, sf_small):
     prompts = catalogue.help_prompts(spark, sf_small)
     asked = read_table(spark, sf_small, "help_texts").where("kind = 'question'").count()
     assert prompts.count() == asked > 0
+
+
+def test_recommendations_do_not_depend_on_catalogue_size(spark, sf_small, monkeypatch):
+    def result():
+        rows = catalogue.recommend_products(spark, sf_small).collect()
+        return {(r.customer_id, r.rank): (r.product_id, round(r.similarity, 6)) for r in rows}
+
+    whole = result()
+    monkeypatch.setattr("opsdeck.operators.vectors.MAX_BROADCAST_VECTORS", 20)
+    assert result() == whole and whole
