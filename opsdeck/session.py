@@ -49,13 +49,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
     It is the folder named by ``spark.checkpoint.dir``.  Where the session does
-    not name one (local runs and tests), a fresh folder is made and set as the
+    not name one, a cluster run fails; a local run gets a fresh folder, made and set as the
     checkpoint folder so later calls agree.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="opsdeck-shared-")
         spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)
