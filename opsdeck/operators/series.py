@@ -3,10 +3,9 @@ and runs of consecutive instants.
 
 Series can be very long (one server scraped every 15 s for years, or one hot
 series holding a large share of all samples), so nothing here puts a whole
-series into one window partition: instants come from exploding each sample
-into the few instants it can serve and aggregating map-side, the previous
-sample comes from windows over (series, day) with a carry from the day
-before, and runs are found from their start and end instants.
+series into one window partition: the next sample comes from windows over
+(series, block of time), the previous one from windows over (series, day) with a
+carry from the day before, and runs are found from their start and end instants.
 """
 
 from __future__ import annotations
@@ -24,40 +23,71 @@ def series_id(cols: Sequence[str]) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in cols]))
 
 
-def instants_after(ts: Column, step_s: int, lookback_s: int, include_lower: bool) -> Column:
-    """Array of grid instants t (multiples of ``step_s`` since the epoch) that
-    a sample at ``ts`` can serve: ts <= t and t - lookback < ts (or <= when
-    ``include_lower``)."""
-    step = step_s * MICROS
-    us = F.unix_micros(ts)
-    first = F.ceil(us / F.lit(step)).cast("long")
+def first_instant(us: Column, step_s: int) -> Column:
+    """Number of the first grid instant (a multiple of ``step_s`` since the epoch) at or after ``us``."""
+    return F.ceil(us / F.lit(step_s * MICROS)).cast("long")
+
+
+def instants(first: Column, last: Column, step_s: int) -> Column:
+    """One row per grid instant from number ``first`` to ``last``, both included; none if first > last."""
+    return F.explode(F.when(first <= last, F.transform(
+        F.sequence(first, last), lambda k: F.timestamp_micros(k * F.lit(step_s * MICROS)))))
+
+
+def with_next(samples: DataFrame, keys: Sequence[str], within_s: int) -> DataFrame:
+    """Keys, ts, value and ``next``: the next sample of the series by time and value, if there is one
+    at most ``within_s`` seconds later (later ones can appear too).
+
+    Windows cover a series and a block of time, so no series has to fit into one task.  Samples
+    just after a block's start are copied into the block before, as candidates for ``next``.
+    """
+    block = 12 * within_s * MICROS
+    us = F.unix_micros("ts")
+    home = F.floor(us / F.lit(block))
+    early = F.floor((us - F.lit(within_s * MICROS)) / F.lit(block))
+    order = Window.partitionBy(*keys, "_block").orderBy("ts", "value")
+    return samples.select(*keys, "ts", "value", F.explode(F.array_distinct(F.array(home, early))).alias("_block")) \
+        .select(*keys, "ts", "value", F.lead(F.struct("ts", "value")).over(order).alias("next"),
+                (F.col("_block") == home).alias("_home")) \
+        .where("_home").drop("_home")
+
+
+def values_at_instants(samples: DataFrame, keys: Sequence[str], step_s: int, lookback_s: int,
+                       include_lower: bool, where: Column | None = None) -> DataFrame:
+    """Per series key and instant t: the latest sample with ts <= t within the lookback (equal ts:
+    larger value).  Returns keys, t, ts, value.
+
+    A sample serves the instants up to the next sample of its series, so each instant comes
+    from one row.  ``where`` keeps only values that meet it; they still hide earlier values.
+    """
+    rows = with_next(samples, keys, lookback_s)
+    if where is not None:
+        rows = rows.where(where)
+    us = F.unix_micros("ts")
     limit = us + F.lit(lookback_s * MICROS)
-    last = F.floor(limit / F.lit(step)).cast("long")
-    if not include_lower:
-        # t < ts + lookback: drop the last grid point when it lands exactly on it.
-        last = F.when(last * F.lit(step) == limit, last - 1).otherwise(last)
-    return F.transform(F.sequence(first, F.greatest(first, last)),
-                       lambda k: F.timestamp_micros(k * F.lit(step)))
-
-
-def values_at_instants(samples: DataFrame, keys: Sequence[str], step_s: int,
-                       lookback_s: int, include_lower: bool,
-                       start: Column | None = None, end: Column | None = None) -> DataFrame:
-    """Per series key and instant t: the latest sample with ts <= t within the
-    lookback (equal ts: larger value).  Returns keys, t, ts, value.
-
-    Each sample expands to the lookback / step instants it can serve and the
-    latest per (key, t) is a ``max(struct)`` aggregate, combined map-side.
+    # Without the lower bound t < ts + lookback, else t <= ts + lookback.
+    last = first_instant(limit + 1 if include_lower else limit, step_s) - 1
+    last = F.least(last, first_instant(F.unix_micros("next.ts"), step_s) - 1)
+    return rows.select(*keys, instants(first_instant(us, step_s), last, step_s).alias("t"), "ts", "value")
+
+
+def increases_at_instants(samples: DataFrame, keys: Sequence[str], step_s: int, range_s: int) -> DataFrame:
+    """Keys, t, ``increase`` and ``rate`` (per second) of counters over the ``range_s`` seconds up to each
+    instant t.  A drop is a reset: the new value counts whole.  Instants with fewer than two
+    samples have no row; a rate over no time is null.
+
+    The pairs of neighbouring samples inside a range cover all its samples, so one pass over pairs
+    gives the sum as well as the first and last time.
     """
-    exploded = samples.withColumn("t", F.explode(
-        instants_after(F.col("ts"), step_s, lookback_s, include_lower)))
-    exploded = exploded.where(F.col("t") >= F.col("ts"))
-    if start is not None:
-        exploded = exploded.where(F.col("t") >= start)
-    if end is not None:
-        exploded = exploded.where(F.col("t") <= end)
-    best = exploded.groupBy(*keys, "t").agg(F.max(F.struct("ts", "value")).alias("_b"))
-    return best.select(*keys, "t", F.col("_b.ts").alias("ts"), F.col("_b.value").alias("value"))
+    rows = with_next(samples, keys, range_s).where("next is not null")
+    value, following = F.col("value"), F.col("next.value")
+    last = first_instant(F.unix_micros("ts") + F.lit(range_s * MICROS), step_s) - 1
+    pairs = rows.select(*keys, instants(first_instant(F.unix_micros("next.ts"), step_s), last, step_s).alias("t"),
+                        "ts", F.col("next.ts").alias("until"),
+                        F.when(following >= value, following - value).otherwise(following).alias("added"))
+    seconds = (F.unix_micros(F.max("until")) - F.unix_micros(F.min("ts"))) / F.lit(1e6)
+    return pairs.groupBy(*keys, "t").agg(F.sum("added").alias("increase"), seconds.alias("_s")) \
+        .select(*keys, "t", "increase", F.try_divide(F.col("increase"), F.col("_s")).alias("rate"))
 
 
 def previous_in_order(df: DataFrame, key: str, order_cols: Sequence[str],

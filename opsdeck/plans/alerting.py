@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsdeck.plans import metrics
+from opsdeck.plans import alert_rules
 from opsdeck.sources.tables import read_table
 
 
@@ -79,10 +79,7 @@ def route_alerts(alerts: DataFrame, end, routing: Routing = Routing()) -> DataFr
 
 
 def alert_routing(spark: SparkSession, base: str) -> DataFrame:
-    """Notifications for the connection and replication rules evaluated over
-    the scraped samples."""
+    """Notifications for all metric alert rules, evaluated over the scraped samples."""
     samples = read_table(spark, base, "metric_samples")
-    alerts = metrics.connection_alerts_from(samples) \
-        .withColumn("subject", F.lit(None).cast("string")) \
-        .unionByName(metrics.replication_alerts_from(samples))
-    return route_alerts(alerts, metrics.alert_end(samples))
+    alerts = alert_rules.all_alerts(samples)
+    return route_alerts(alerts, alert_rules.alert_end(samples))

@@ -33,65 +33,6 @@ def _value_at(s: pd.DataFrame, t, lookback=pd.Timedelta(minutes=5), inclusive=Tr
     return w.sort_values(["ts", "value"]).iloc[-1]["value"]
 
 
-def _runs(flags, instants, hold):
-    out, start = [], None
-    for i, (t, ok) in enumerate(zip(instants, flags)):
-        if ok and start is None:
-            start = i
-        if (not ok or i == len(instants) - 1) and start is not None:
-            last = i if ok else i - 1
-            if instants[last] - instants[start] >= hold:
-                resolved = None if (ok and i == len(instants) - 1) else instants[last + 1]
-                out.append((instants[start] + hold, resolved))
-            start = None
-    return out
-
-
-def test_connection_alerts_brute_force(spark, sf_mid):
-    s = _samples(sf_mid)
-    end = s["ts"].max().floor("15s")
-    instants = list(pd.date_range(pd.Timestamp("2025-12-30", tz="UTC"), end, freq="15s"))
-    want = set()
-    for inst in s["instance"].unique():
-        c = s[(s.instance == inst) & (s.metric == "pg_stat_activity_count")]
-        m = s[(s.instance == inst) & (s.metric == "pg_settings_max_connections")]
-        use = []
-        for t in instants:
-            a, b = _value_at(c, t), _value_at(m, t)
-            use.append(None if a is None or b is None or b == 0 else a / b)
-        for rule, sev, thr, hold in metrics.CONNECTION_RULES:
-            flags = [u is not None and not np.isnan(u) and u > thr for u in use]
-            for fired, resolved in _runs(flags, instants, pd.Timedelta(seconds=hold)):
-                want.add((rule, inst, fired.to_pydatetime(),
-                          resolved.to_pydatetime() if resolved is not None else None))
-    got = {(r.rule, r.instance, r.fired_at.replace(tzinfo=dt.timezone.utc),
-            r.resolved_at.replace(tzinfo=dt.timezone.utc) if r.resolved_at else None)
-           for r in metrics.connection_alerts(spark, sf_mid).collect()}
-    assert got == want
-
-
-def test_replication_alerts_brute_force(spark, sf_mid):
-    s = _samples(sf_mid)
-    end = s["ts"].max().floor("15s")
-    instants = list(pd.date_range(pd.Timestamp("2025-12-30", tz="UTC"), end, freq="15s"))
-    want = set()
-    for rule, sev, metric, op, thr, hold in metrics.REPLICATION_RULES:
-        m = s[s.metric == metric]
-        for key, series in m.groupby(["instance", "job", "relname"], dropna=False):
-            vals = [_value_at(series, t) for t in instants]
-            flags = [v is not None and not np.isnan(v) and (v > thr if op == ">" else v == thr)
-                     for v in vals]
-            subject = key[2] if metric == "pg_replication_slot_active" else None
-            for fired, resolved in _runs(flags, instants, pd.Timedelta(seconds=hold)):
-                want.add((rule, key[0], None if subject is None or subject != subject else subject,
-                          fired.to_pydatetime(),
-                          resolved.to_pydatetime() if resolved is not None else None))
-    got = {(r.rule, r.instance, r.subject, r.fired_at.replace(tzinfo=dt.timezone.utc),
-            r.resolved_at.replace(tzinfo=dt.timezone.utc) if r.resolved_at else None)
-           for r in metrics.replication_alerts(spark, sf_mid).collect()}
-    assert got == want
-
-
 def test_series_aggregate_brute_force(spark, sf_mid):
     s = _samples(sf_mid)
     s = s[(s.metric == "pg_stat_user_tables_n_dead_tup") & ~s["value"].isna()]
