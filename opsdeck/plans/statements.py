@@ -8,7 +8,7 @@ counters.  Reports read each server's latest snapshot: the latest
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsdeck.functions.common import not_monitor_statement, round_half_up
@@ -302,6 +302,62 @@ def statement_trends(spark: SparkSession, base: str) -> DataFrame:
                       .alias("mean_ms"), "rows")
 
 
+def statement_trend_regressions(spark: SparkSession, base: str) -> DataFrame:
+    """Statements whose mean time in a server's latest interval is above their mean over the intervals of
+    the day before, ranked by the rise in percent.
+
+    An interval runs between two snapshots of a statement; when calls or time fall, statistics
+    were reset and the later snapshot's own values count.  Statements are compared by
+    normalised text."""
+    key = ["instance", "queryid", "dbname", "username"]
+    stats = read_table(spark, base, "statement_stats")
+    latest = stats.groupBy("instance").agg(F.max("captured_at").alias("latest"))
+    rows = stats.where(not_monitor_statement("query")).dropDuplicates([*key, "captured_at"]) \
+        .withColumn("_k", F.to_json(F.struct(*key)))
+    closed = previous_in_order(rows, "_k", ["captured_at"], ["calls", "total_exec_time"], F.to_date("captured_at")) \
+        .where("prev_captured_at is not null").join(latest, "instance") \
+        .where(F.col("captured_at") >= F.col("latest") - F.expr("INTERVAL 24 HOURS"))
+    reset = (F.col("calls") < F.col("prev_calls")) | (F.col("total_exec_time") < F.col("prev_total_exec_time"))
+    recent = F.col("captured_at") == F.col("latest")
+
+    def total(c, when):
+        return F.sum(F.when(when, F.when(reset, F.col(c)).otherwise(F.col(c) - F.col(f"prev_{c}"))))
+
+    means = closed.groupBy("instance", normalise_statement("query").alias("statement")).agg(
+        total("calls", recent).alias("recent_calls"), total("calls", ~recent).alias("earlier_calls"),
+        total("total_exec_time", recent).alias("recent_time"),
+        total("total_exec_time", ~recent).alias("earlier_time")) \
+        .where("recent_calls > 0 and earlier_calls > 0") \
+        .withColumn("recent_ms", F.col("recent_time") / F.col("recent_calls")) \
+        .withColumn("earlier_ms", F.col("earlier_time") / F.col("earlier_calls")).where("recent_ms > earlier_ms") \
+        .withColumn("rise_pct", F.try_divide(100 * (F.col("recent_ms") - F.col("earlier_ms")), F.col("earlier_ms")))
+    order = Window.partitionBy("instance").orderBy(F.desc_nulls_last("rise_pct"))
+    return means.select("instance", "statement", "recent_calls", "earlier_calls", "recent_ms", "earlier_ms",
+                        "rise_pct", F.rank().over(order).alias("rank"))
+
+
+STATEMENT_TREND_REGRESSIONS_SQL = r"""
+WITH s AS (SELECT DISTINCT instance, queryid, dbname, username, captured_at, calls, total_exec_time, query
+           FROM statement_stats WHERE NOT coalesce(query ILIKE '%pg_stat_statements%', false)),
+p AS (SELECT *, lag(calls) OVER w AS c0, lag(total_exec_time) OVER w AS t0 FROM s
+      WINDOW w AS (PARTITION BY instance, queryid, dbname, username ORDER BY captured_at)),
+l AS (SELECT instance, max(captured_at) AS latest FROM statement_stats GROUP BY 1),
+i AS (SELECT instance, captured_at = latest AS recent,
+             CASE WHEN calls < c0 OR total_exec_time < t0 THEN calls ELSE calls - c0 END AS n,
+             CASE WHEN calls < c0 OR total_exec_time < t0 THEN total_exec_time ELSE total_exec_time - t0 END AS ms,
+             trim(regexp_replace(regexp_replace(regexp_replace(query, '''[^'']*''', '?', 'g'),
+                  '(^|[^A-Za-z0-9_$.])[0-9]+(\.[0-9]+)?\b', '\1?', 'g'), '\s+', ' ', 'g')) AS statement
+      FROM p JOIN l USING (instance) WHERE c0 IS NOT NULL AND captured_at >= latest - INTERVAL 24 HOUR),
+m AS (SELECT instance, statement, sum(n) FILTER (recent) AS rc, sum(n) FILTER (NOT recent) AS ec,
+             sum(ms) FILTER (recent) / rc AS recent_ms, sum(ms) FILTER (NOT recent) / ec AS earlier_ms
+      FROM i GROUP BY ALL)
+SELECT instance, statement, CAST(rc AS BIGINT) AS recent_calls, CAST(ec AS BIGINT) AS earlier_calls, recent_ms,
+       earlier_ms, 100 * (recent_ms - earlier_ms) / nullif(earlier_ms, 0) AS rise_pct,
+       CAST(rank() OVER (PARTITION BY instance ORDER BY rise_pct DESC NULLS LAST) AS INT) AS rank
+FROM m WHERE rc > 0 AND ec > 0 AND recent_ms > earlier_ms
+"""
+
+
 def regressions(stats: DataFrame, n: int = 15, min_delta_ms: float = 20.0) -> DataFrame:
     """Compare each statement at its server's latest snapshot with the same
     statement at its previous snapshot; keep those whose mean moved more than

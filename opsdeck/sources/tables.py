@@ -57,6 +57,27 @@ SCHEMAS = {
     "help_texts": (
         "text_id BIGINT, kind STRING, content STRING, answer STRING, category STRING, "
         "document_name STRING, chunk_index INT, embedding ARRAY<FLOAT>"),
+    "map_features": (
+        "feature_id BIGINT, kind STRING, name STRING, category STRING, city STRING, "
+        "rating DECIMAL(3,2), position STRUCT<lon: DOUBLE, lat: DOUBLE>, "
+        "readings ARRAY<STRUCT<ts: TIMESTAMP, pm25: DECIMAL(6,2), pm10: DECIMAL(6,2), "
+        "temperature: DECIMAL(5,2)>>, group_name STRING, population BIGINT, "
+        "ring ARRAY<STRUCT<lon: DOUBLE, lat: DOUBLE>>, path ARRAY<STRUCT<lon: DOUBLE, lat: DOUBLE>>, "
+        "speed_kmh INT, direction STRING, cost DOUBLE, reverse_cost DOUBLE"),
+    "server_inventory": (
+        "server_id BIGINT, instance STRING, "
+        "settings ARRAY<STRUCT<captured_at: TIMESTAMP, kind: STRING, name: STRING, value: STRING, "
+        "available_version: STRING>>, "
+        "accounts ARRAY<STRUCT<account: STRING, can_login: BOOLEAN, is_superuser: BOOLEAN, "
+        "can_create_role: BOOLEAN, connection_limit: INT, password_hash: STRING, valid_until: TIMESTAMP, "
+        "sessions: ARRAY<STRUCT<client_addr: STRING, encrypted: BOOLEAN>>>>, "
+        "memberships ARRAY<STRUCT<role: STRING, member: STRING>>, "
+        "grants ARRAY<STRUCT<grantee: STRING, schema_name: STRING, table_name: STRING, privilege: STRING>>, "
+        "relations ARRAY<STRUCT<schema_name: STRING, table_name: STRING, index_name: STRING, "
+        "size_bytes: BIGINT, row_estimate: BIGINT, seq_scans: BIGINT, index_scans: BIGINT, "
+        "cached_blocks: BIGINT>>, "
+        "columns ARRAY<STRUCT<schema_name: STRING, table_name: STRING, column_name: STRING, "
+        "avg_width: INT, null_frac: DECIMAL(5,4)>>"),
     "metric_samples": (
         "metric STRING, instance STRING, job STRING, datname STRING, "
         "relname STRING, ts TIMESTAMP, value DOUBLE"),
