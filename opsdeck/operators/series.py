@@ -140,19 +140,18 @@ def running_max_in_order(df: DataFrame, key: str, order_cols: Sequence[str], val
 
 
 def runs(holding: DataFrame, keys: Sequence[str], step_s: int) -> DataFrame:
-    """Maximal runs of consecutive grid instants in ``holding`` (keys, t).
+    """Maximal runs of consecutive grid instants in ``holding`` (keys, t; repeats do no harm).
 
-    A run starts at an instant whose predecessor is absent and ends at one
-    whose successor is absent (anti joins); the k-th start of a key pairs
-    with its k-th end.  Windows only see starts and ends, one per run.
-    Returns keys, first, last.
+    Every instant also marks the one after it.  Where only one of the two marks stands, a run
+    starts or has just ended; all other instants cancel out in an aggregation that combines
+    before the shuffle.  Windows only see those edges, two per run.  Returns keys, first, last.
     """
     step = F.expr(f"INTERVAL {step_s} SECONDS")
-    prev = holding.select(*keys, (F.col("t") + step).alias("t"))
-    nxt = holding.select(*keys, (F.col("t") - step).alias("t"))
-    starts = holding.join(prev, [*keys, "t"], "left_anti")
-    ends = holding.join(nxt, [*keys, "t"], "left_anti")
-    w = Window.partitionBy(*keys).orderBy("t")
-    s = starts.withColumn("_k", F.row_number().over(w)).withColumnRenamed("t", "first")
-    e = ends.withColumn("_k", F.row_number().over(w)).withColumnRenamed("t", "last")
-    return s.join(e, [*keys, "_k"]).drop("_k")
+    marks = F.array(F.struct(F.col("t"), F.lit(True).alias("holds")),
+                    F.struct((F.col("t") + step).alias("t"), F.lit(False).alias("holds")))
+    edges = holding.select(*keys, F.inline(marks)).groupBy(*keys, "t").agg(
+        F.bool_and("holds").alias("starts"), F.bool_or("holds").alias("holds")) \
+        .where(F.col("starts") == F.col("holds"))
+    following = F.lead("t").over(Window.partitionBy(*keys).orderBy("t"))
+    return edges.select(*keys, "starts", F.col("t").alias("first"), (following - step).alias("last")) \
+        .where("starts").drop("starts")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsdeck.plans import alert_rules
@@ -33,6 +33,21 @@ def _interval(seconds):
     return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.cast("double"))
 
 
+def group_timelines(alerts: DataFrame) -> DataFrame:
+    """One row per stretch of time in which a group (rule, severity, instance) has firing alerts."""
+    forever = F.lit("9999-01-01").cast("timestamp")
+    by_start = Window.partitionBy("rule", "severity", "instance").orderBy("fired_at")
+    until = F.coalesce("resolved_at", forever)
+    before = F.max(until).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    starts = (before.isNull() | (F.col("fired_at") > before)).cast("int")
+    return alerts.select("rule", "severity", "instance", "fired_at", until.alias("until"), starts.alias("starts")) \
+        .withColumn("stretch", F.sum("starts").over(by_start)) \
+        .groupBy("rule", "severity", "instance", "stretch") \
+        .agg(F.min("fired_at").alias("fired_at"), F.max("until").alias("until")) \
+        .select("rule", "severity", "instance", "fired_at",
+                F.when(F.col("until") < forever, F.col("until")).alias("resolved_at"))
+
+
 def route_alerts(alerts: DataFrame, end, routing: Routing = Routing()) -> DataFrame:
     """Notifications for alerts (rule, severity, instance, subject, fired_at,
     resolved_at); ``end`` is the last evaluation instant (no firing
@@ -44,7 +59,7 @@ def route_alerts(alerts: DataFrame, end, routing: Routing = Routing()) -> DataFr
     stop = F.coalesce(F.col("resolved_at"), end)
     span = F.unix_seconds(stop) - F.unix_seconds(first)
     count = F.when(span < 0, F.lit(0)).otherwise(F.floor(span / F.col("_repeat")) + 1)
-    with_repeat = alerts.withColumn("_repeat", repeat)
+    with_repeat = group_timelines(alerts).withColumn("_repeat", repeat)
     firing = with_repeat.withColumn("_n", count.cast("int")).where(F.col("_n") > 0) \
         .withColumn("_i", F.explode(F.sequence(F.lit(0), F.col("_n") - 1))) \
         .withColumn("notify_at", first + _interval(F.col("_i") * F.col("_repeat"))) \
@@ -56,7 +71,7 @@ def route_alerts(alerts: DataFrame, end, routing: Routing = Routing()) -> DataFr
                                  & (F.col("resolved_at") >= first)) \
         .withColumn("notify_at", first + _interval(ticks * F.lit(routing.group_interval_s))) \
         .withColumn("kind", F.lit("resolved"))
-    cols = ["rule", "severity", "instance", "subject", "fired_at", "resolved_at", "kind",
+    cols = ["rule", "severity", "instance", "fired_at", "resolved_at", "kind",
             "notify_at"]
     notes = firing.select(*cols).unionByName(resolved.select(*cols))
     critical = alerts.where(F.col("severity") == "critical").select(
@@ -71,7 +86,12 @@ def route_alerts(alerts: DataFrame, end, routing: Routing = Routing()) -> DataFr
     inhibited = notes.where(F.col("severity") == "warning") \
         .join(critical, cond & during, "left_semi")
     kept = notes.exceptAll(inhibited)
-    return kept.groupBy("rule", "instance", "severity", "kind", "notify_at").agg(
+    # A notification names the alerts that fire at its time; a resolution those of the whole stretch.
+    group = ["rule", "severity", "instance"]
+    alert = alerts.select(*group, "subject", F.col("fired_at").alias("_from"), F.col("resolved_at").alias("_to"))
+    named = F.col("_from").between(F.col("fired_at"), F.least("notify_at", F.coalesce("resolved_at", "notify_at"))) & (
+        (F.col("kind") == "resolved") | F.col("_to").isNull() | (F.col("_to") > F.col("notify_at")))
+    return kept.join(alert, group).where(named).groupBy("rule", "instance", "severity", "kind", "notify_at").agg(
         F.count(F.lit(1)).alias("alerts"),
         F.array_sort(F.collect_set(F.coalesce("subject", F.lit("")))).alias("subjects")) \
         .select(F.concat_ws("|", "rule", "instance").alias("group_key"), "rule", "severity",

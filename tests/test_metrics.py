@@ -105,6 +105,21 @@ def test_alert_routing_rules(spark):
     assert got == want
 
 
+def test_alerts_of_a_group_share_one_timeline(spark):
+    # Made-up alerts of two slots that overlap: one wait, one repeat interval, one resolution.
+    from opsdeck.plans import alerting
+    t0, m = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc), dt.timedelta(minutes=1)
+    rows = [("slot_inactive", "warning", "db1", "a", t0, t0 + 200 * m),
+            ("slot_inactive", "warning", "db1", "b", t0 + 100 * m, t0 + 300 * m)]
+    alerts = spark.createDataFrame(rows, "rule string, severity string, instance string, "
+                                         "subject string, fired_at timestamp, resolved_at timestamp")
+    out = alerting.route_alerts(alerts, F_lit(pd.Timestamp(t0 + 600 * m))).collect()
+    got = sorted((r.notify_at.replace(tzinfo=dt.timezone.utc), r.kind, r.subjects) for r in out)
+    wait = dt.timedelta(seconds=30)
+    assert got == [(t0 + wait, "firing", ["a"]), (t0 + wait + 240 * m, "firing", ["b"]),
+                   (t0 + wait + 300 * m, "resolved", ["a", "b"])]
+
+
 def F_lit(ts):
     from pyspark.sql import functions as F
     return F.lit(ts.to_pydatetime()).cast("timestamp")
