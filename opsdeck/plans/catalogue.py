@@ -278,9 +278,10 @@ def product_clusters(spark: SparkSession, base: str, k: int = 5, starts: int = 1
         stats = assigned.groupBy("cluster").agg(
             Summarizer.mean(F.col("features")).alias("_m")).collect()
         new = {r.cluster: r._m.toArray() for r in stats}
-        centres = [new.get(i, centres[i]) for i in range(len(centres))]
+        centres = _refilled([new.get(i, c) for i, c in enumerate(centres)],
+                            [i for i in range(len(centres)) if i not in new], assigned)
         again = _assign(points, centres)
-        moved = assigned.join(again.withColumnRenamed("cluster", "_c2"), "product_id") \
+        moved = assigned.join(again.select("product_id", F.col("cluster").alias("_c2")), "product_id") \
             .where(F.col("cluster") != F.col("_c2")).count()
         assigned = again
         if moved == 0:
@@ -300,17 +301,30 @@ def product_clusters(spark: SparkSession, base: str, k: int = 5, starts: int = 1
 
 
 def _assign(points: DataFrame, centres: list) -> DataFrame:
-    """Nearest centre by Euclidean distance, ties to the smaller label; the
-    k centres (a bounded list) travel with the task closure."""
+    """Nearest centre by Euclidean distance (ties to the smaller label) and the squared distance to it;
+    the k centres (a bounded list) travel with the task closure."""
     mat = np.vstack(centres)
 
-    @pandas_udf("int")
-    def nearest(vectors: pd.Series) -> pd.Series:
+    @pandas_udf("cluster int, distance double")
+    def nearest(vectors: pd.Series) -> pd.DataFrame:
         x = np.vstack([np.asarray(v, dtype=np.float64) for v in vectors])
         d = ((x[:, None, :] - mat[None, :, :]) ** 2).sum(axis=2)
-        return pd.Series(np.argmin(d, axis=1).astype(np.int32))
-
-    return points.withColumn("cluster", nearest(vector_to_array("features", "float64")))
+        return pd.DataFrame({"cluster": np.argmin(d, axis=1).astype(np.int32), "distance": d.min(axis=1)})
+
+    return points.withColumn("_a", nearest(vector_to_array("features", "float64"))) \
+        .select(*points.columns, "_a.cluster", "_a.distance")
+
+
+def _refilled(centres: list, empty: list[int], assigned: DataFrame) -> list:
+    """Move the centres of empty clusters to the points farthest from their own centre.  Equal points
+    count once, and with fewer different points than clusters some stay empty."""
+    if not empty:
+        return centres
+    far = assigned.where("distance > 0").withColumn("features", vector_to_array("features", "float64")) \
+        .groupBy("features").agg(F.max("distance").alias("distance")) \
+        .orderBy(F.desc("distance"), "features").limit(len(empty)).collect()
+    moved = {i: np.asarray(r.features) for i, r in zip(empty, far)}
+    return [moved.get(i, c) for i, c in enumerate(centres)]
 
 
 # ---------------------------------------------------------------- inverted file

@@ -367,14 +367,11 @@ def regressions(stats: DataFrame, n: int = 15, min_delta_ms: float = 20.0) -> Da
         .where(not_monitor_statement("query"))
     latest = stats.groupBy("instance").agg(F.max("captured_at").alias("captured_at"))
     current = stats.join(latest, ["instance", "captured_at"])
-    earlier = stats.join(latest.withColumnRenamed("captured_at", "_cur"), "instance") \
-        .where(F.col("captured_at") < F.col("_cur"))
-    prev_at = earlier.groupBy(*key).agg(F.max("captured_at").alias("prev_captured_at"))
-    previous = earlier.join(prev_at.withColumnRenamed("prev_captured_at", "captured_at"),
-                            [*key, "captured_at"]) \
-        .select(*key, F.col("captured_at").alias("prev_captured_at"),
-                F.col("mean_exec_time").alias("prev_mean_ms"),
-                F.col("calls").alias("prev_calls"))
+    previous = stats.join(latest.withColumnRenamed("captured_at", "_cur"), "instance") \
+        .where(F.col("captured_at") < F.col("_cur")).groupBy(*key) \
+        .agg(F.max(F.struct("captured_at", "mean_exec_time", "calls")).alias("_p")) \
+        .select(*key, F.col("_p.captured_at").alias("prev_captured_at"),
+                F.col("_p.mean_exec_time").alias("prev_mean_ms"), F.col("_p.calls").alias("prev_calls"))
     pairs = current.join(previous, key) \
         .where((F.col("calls") > F.col("prev_calls"))
                & (F.abs(F.col("mean_exec_time") - F.col("prev_mean_ms")) > min_delta_ms))

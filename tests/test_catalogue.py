@@ -236,3 +236,13 @@ def test_knn_orientations_and_chunks(spark, sf_mid, monkeypatch, ship, metric):
     w = sorted((r.query_id, r.rank, r.product_id, r.similarity) for r in want.collect())
     assert [x[:3] for x in g] == [x[:3] for x in w]
     assert [x[3] for x in g] == pytest.approx([x[3] for x in w], abs=1e-12)
+
+
+def test_empty_clusters_move_to_far_points(spark):
+    from pyspark.ml.functions import array_to_vector
+    rows = [(i, [float(x), 0.0]) for i, x in enumerate([0, 0, 1, 9, 9])]
+    points = spark.createDataFrame(rows, "product_id long, v array<double>") \
+        .select("product_id", array_to_vector("v").alias("features"))
+    centres = [np.array([1.0, 0.0]), np.array([500.0, 0.0]), np.array([600.0, 0.0])]
+    moved = catalogue._refilled(centres, [1, 2], catalogue._assign(points, centres))
+    assert [list(c) for c in moved] == [[1.0, 0.0], [9.0, 0.0], [0.0, 0.0]]
