@@ -1,10 +1,11 @@
-"""License scans: lines of text that contain a license notice.
-
-An exact set-similarity join finds every line holding at least a given share of the
-distinct words of a notice.  Words are ordered by how many documents of the corpus use
-them, rarest first, so a line and a notice are compared only if they share one of the
-notice's rarest words; length and position filters prune further before the overlap is
-counted.
+"""License scans: blocks of text that contain a license notice.
+
+A block is a line, or the words on either side of a line break, as many as the longest notice
+has; so a notice is found however its lines are wrapped.  An exact set-similarity join finds
+every block holding at least a given share of the distinct words of a notice.  Words are ordered
+by how many documents of the corpus use them, rarest first, so a block and a notice are compared
+only if they share one of the notice's rarest words; length and position filters prune further
+before the overlap is counted.
 """
 
 from __future__ import annotations
@@ -56,18 +57,45 @@ def rarest_first(docs: DataFrame, text_col: str, notices: DataFrame) -> list[str
     return sorted(vocabulary, key=lambda w: (seen.get(w, 0), w))
 
 
+def text_blocks(text: Column, reach: int) -> Column:
+    """Blocks in which a notice of up to ``reach`` words can stand: every line, and around every
+    line break the last ``reach`` words of the line and the next ones after it, from however many
+    lines.  An array of structs: line_no, words, and those of the words that follow the break
+    (``after``).  Lines without words are passed over."""
+    lines = F.filter(F.transform(F.split(text, "\n"), lambda line, i: F.struct(
+        i.alias("line_no"), words_of(line).alias("words"))), lambda line: F.size(line["words"]) > 0)
+    none = F.expr("cast(array() as array<string>)")
+
+    def blocks(known: Column) -> Column:
+        def of_line(line: Column, i: Column) -> Column:
+            heads = F.transform(F.slice(known, i + 2, F.lit(reach)),
+                                lambda x: F.slice(x["words"], 1, reach))
+            after = F.slice(F.flatten(heads), 1, reach)
+            last = F.slice(line["words"], F.greatest(F.size(line["words"]) - reach + 1, F.lit(1)),
+                           F.lit(reach))
+            return F.array(
+                F.struct(line["line_no"].alias("line_no"), line["words"].alias("words"), none.alias("after")),
+                F.struct(line["line_no"].alias("line_no"), F.concat(last, after).alias("words"),
+                         after.alias("after")))
+        return F.flatten(F.transform(known, of_line))
+
+    # An array of one element, so that the lines are split once and not again for each line.
+    return F.flatten(F.transform(F.array(lines), blocks))
+
+
 def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  notices: Sequence[tuple[str, str]] = NOTICES,
                  containment: float = CONTAINMENT) -> DataFrame:
-    """One row per document and label found: doc_id, text_hash, label, line_no (from 0, of the
-    best line), share (of the notice's distinct words that the line holds).
+    """One row per document and label found: doc_id, text_hash, label, line_no (from 0, where the
+    best block begins), share (of the notice's distinct words that the block holds).
 
     Texts that are null, empty or without words match nothing.  The notices are a fixed
     library given by the caller; their vocabulary is part of the plan.
     """
     spark = docs.sparkSession
     library = spark.createDataFrame(list(notices), "label string, notice string") \
-        .select("label", F.array_distinct(words_of(F.col("notice"))).alias("words")) \
+        .select("label", words_of(F.col("notice")).alias("all")) \
+        .select("label", F.size("all").alias("length"), F.array_distinct("all").alias("words")) \
         .where(F.size("words") > 0)
     order = rarest_first(docs, text_col, library)
     ranked = F.array(*[F.lit(w) for w in order]).cast("array<string>")
@@ -76,21 +104,29 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         .withColumn("needed", F.greatest(needed, F.lit(1)))
     prefix = wanted.select("label", "sorted", "needed", F.posexplode(F.slice(
         "sorted", F.lit(1), F.size("sorted") - F.col("needed") + 1)).alias("i", "word"))
-    rare = [r.word for r in prefix.select("word").distinct().collect()]
-    anchors = F.array(*[F.lit(w) for w in rare]).cast("array<string>")
-
-    lines = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"),
-                        F.col(text_col).alias("text")) \
-        .where(F.arrays_overlap(words_of(F.col("text")), anchors)) \
-        .select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line")) \
-        .withColumn("held", F.array_intersect(ranked, words_of(F.col("line"))))
-    tokens = lines.select("doc_id", "text_hash", "line_no", "held",
-                          F.posexplode("held").alias("j", "word"))
+    reach = library.agg(F.max("length")).first()[0] or 1
+    # Only a document that holds enough words of a notice somewhere can have a block that does.
+    least = F.array(*[F.struct(F.array(*map(F.lit, r.sorted)).alias("words"), F.lit(r.needed).alias("needed"))
+                      for r in wanted.collect()]).cast("array<struct<words:array<string>,needed:int>>")
+
+    blocks = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"),
+                         F.col(text_col).alias("text")) \
+        .where(F.exists(F.transform(F.array(F.array_intersect(ranked, words_of(F.col("text")))),
+                                    lambda held: F.exists(least, lambda n: F.size(
+                                        F.array_intersect(n["words"], held)) >= n["needed"])),
+                        lambda enough: enough)) \
+        .select("doc_id", "text_hash", F.explode(text_blocks(F.col("text"), reach)).alias("block")) \
+        .select("doc_id", "text_hash", "block.line_no", "block.after",
+                F.array_intersect(ranked, F.col("block.words")).alias("held"))
+    tokens = blocks.select("doc_id", "text_hash", "line_no", "after", "held",
+                           F.posexplode("held").alias("j", "word"))
     # Words still to come on either side, this one included, must reach the overlap needed.
     pairs = tokens.join(F.broadcast(prefix), "word").where(
         F.least(F.size("sorted") - F.col("i"), F.size("held") - F.col("j")) >= F.col("needed"))
     overlap = F.size(F.array_intersect("sorted", "held"))
-    return pairs.where(overlap >= F.col("needed")) \
+    # A line that adds no word to those after the break is not where the notice begins.
+    begins = overlap > F.size(F.array_intersect("sorted", "after"))
+    return pairs.where((overlap >= F.col("needed")) & begins) \
         .withColumn("share", overlap / F.size("sorted")) \
         .groupBy("doc_id", "text_hash", "label") \
         .agg(F.max(F.struct("share", -F.col("line_no"))).alias("best")) \
@@ -117,7 +153,7 @@ def phrase_starts(words: Column, phrase: str) -> Column:
 
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License labels of every document: those named by a phrase, and those whose notice
-    a line contains.  ``score`` is 1 for a phrase, else the best share of a notice found."""
+    a block of text contains.  ``score`` is 1 for a phrase, else the best share of a notice found."""
     docs = textcols.read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = find_notices(docs).groupBy("doc_id", "text_hash").agg(
         F.collect_set("label").alias("more"), F.max("share").alias("share"))

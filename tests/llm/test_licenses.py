@@ -1,4 +1,5 @@
 import math
+import textwrap
 
 from opsdeck.llm import licenses
 from tests.llm.test_decontaminate import words_of
@@ -17,10 +18,14 @@ def plain(text):
         places += at
         labels |= {label} if at else set()
     more = set(labels)
-    for line in (text or "").split("\n"):
+    lines = [words_of(line) for line in (text or "").split("\n")]
+    reach = max(len(words_of(notice)) for _, notice in licenses.NOTICES)
+    ends = [sum(map(len, lines[:i + 1])) for i in range(len(lines))]
+    around = [lines[i][-reach:] + words[end:end + reach] for i, end in enumerate(ends) if lines[i]]
+    for block in lines + around:
         for label, notice in licenses.NOTICES:
             want = set(words_of(notice))
-            if len(want & set(words_of(line))) >= math.ceil(licenses.CONTAINMENT * len(want) - 1e-9):
+            if len(want & set(block)) >= math.ceil(licenses.CONTAINMENT * len(want) - 1e-9):
                 more.add(label)
     return (len(words), len(places), min(places, default=None), max(places, default=None),
             ",".join(sorted(labels)), ",".join(sorted(more)))
@@ -44,6 +49,19 @@ def test_scan_matches_a_plain_search(spark, sf_small, odd_documents, tables):
     check(spark, tables(documents=odd_documents.unionByName(made, allowMissingColumns=True)))
 
 
+def test_notices_are_found_however_they_are_wrapped(spark):
+    notice = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+              "software and associated documentation files, to deal in the Software")
+    usual = notice.replace("obtaining ", "obtaining\n")
+    texts = [usual] + ["Copyright\n\n" + "\n".join(f" * {x}" for x in textwrap.wrap(notice, width))
+                       for width in (12, 20, 33, 47, 60, 72)]
+    texts += [notice.replace(" ", "\n\n"), "free of charge\n" + "other words\n" * 20 + notice[:40]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: r for r in licenses.find_notices(docs).collect()}
+    assert {i: (r.label, r.line_no, r.share) for i, r in found.items()} == {
+        i: ("mit", 2 if 0 < i < 7 else 0, 1.0) for i in range(8)}
+
+
 def test_lower_threshold_and_empty_table(spark, odd_documents):
     docs = spark.createDataFrame([(1, "no\npermission granted free of charge to any person")],
                                  "doc_id long, text string")
