@@ -2,7 +2,7 @@
 
 A lexicon of insults is held as a trie: whole words, and stems that stand for all words
 starting with them.  Weights say how much likelier a term is in toxic texts; stems and weights
-are learned from labels.  A Levenshtein automaton over the trie reads each distinct word once and
+are learned from labels, and so are the whole words behind the stems.  A Levenshtein automaton over the trie reads each distinct word once and
 tells which term it spells with at most one error.  A window of words around each hit
 separates quoted or reported insults from abuse.  The weights of both feed a logistic
 regression trained on labelled documents.
@@ -42,7 +42,8 @@ PLAIN_WEIGHT, GREATEST_WEIGHT = 3.0, 5.0
 SAMPLE_DOCUMENTS, LEAST_SHARE, LEAST_LIFT, LEAST_TOXIC = 6_000, 0.025, 5, 20
 STEM_LENGTHS = range(4, 13)
 
-FEATURES = ["abuse", "misspelled", "quoted", "length"]
+FEATURES = ["abuse", "misspelled", "quoted", "length", "misspelled_learned"]
+MISSPELLED, MISSPELLED_LEARNED = FEATURES.index("misspelled"), FEATURES.index("misspelled_learned")
 
 
 class TermAutomaton:
@@ -52,13 +53,16 @@ class TermAutomaton:
     built when first needed and then kept; most words end in the empty state after a few letters.
     """
 
-    def __init__(self, terms: dict[str, float], stems: dict[str, float]):
-        self.terms, self.stems = terms, stems
-        self.trie = wordtable.Trie(sorted({*terms, *stems}))
+    def __init__(self, terms: dict[str, float], stems: dict[str, float],
+                 learned: dict[str, float] | None = None):
+        learned = learned or {}
+        self.trie = wordtable.Trie(sorted({*terms, *stems, *learned}))
         self.children = {}
         for key, node in self.trie.edges.items():
             self.children.setdefault(key >> 21, {})[key & 0x1FFFFF] = node
-        self.ends = {self.trie.node_of[t]: (w, len(t) >= SHORTEST_MISSPELLED) for t, w in terms.items()}
+        self.ends = {self.trie.node_of[t]: (w, len(t) >= SHORTEST_MISSPELLED, kind)
+                     for kind, words in ((MISSPELLED_LEARNED, learned), (MISSPELLED, terms))
+                     for t, w in words.items()}
         self.whole = {self.trie.node_of[t]: w for t, w in stems.items()}
         self.start = self.skip({(0, 0)})
         self.moves: dict[tuple[frozenset, int], frozenset] = {}
@@ -84,8 +88,8 @@ class TermAutomaton:
         return after
 
     def find(self, word: str) -> tuple[float, int]:
-        """Weight of the term that a word spells, and the errors made; weight 0 for none.  A stem
-        must be spelled right."""
+        """Weight of the term that a word spells, and 0 if it is spelled right, else the position in
+        ``FEATURES`` for its misspelling; weight 0 for none.  A stem must be spelled right."""
         state, stem = self.start, 0.0
         for letter in map(ord, word):
             state = self.move(state, letter)
@@ -94,17 +98,17 @@ class TermAutomaton:
             for node, errors in state:
                 if errors == 0 and node in self.whole:
                     stem = self.whole[node]
-        found = [(errors, -self.ends[node][0]) for node, errors in state
+        found = [(errors, -self.ends[node][0], errors * self.ends[node][2]) for node, errors in state
                  if node in self.ends and (errors == 0 or self.ends[node][1])]
         if stem and min(found, default=(1, 0))[0]:
             return stem, 0
-        errors, weight = min(found, default=(0, 0.0))
-        return -weight, errors
+        _, weight, kind = min(found, default=(0, 0.0, 0))
+        return -weight, kind
 
 
 @lru_cache(maxsize=4)
-def automaton(terms: tuple, stems: tuple) -> TermAutomaton:
-    return TermAutomaton(dict(terms), dict(stems))
+def automaton(terms: tuple, stems: tuple, learned: tuple) -> TermAutomaton:
+    return TermAutomaton(dict(terms), dict(stems), dict(learned))
 
 
 def bare(word: str) -> str:
@@ -123,11 +127,13 @@ def is_quoted(words: list[str], at: int) -> bool:
     return (opens and closes) or any(bare(w) in REPORTING for w in before)
 
 
-def insult_weights(text: Column, terms: dict[str, float], stems: dict[str, float]) -> Column:
+def insult_weights(text: Column, terms: dict[str, float], stems: dict[str, float],
+                   learned: dict[str, float] | None = None) -> Column:
     """Struct of ``FEATURES``: summed weights of insults spelled right, of misspelled ones, and of
-    quoted ones of either spelling, and the number of words.  All 0 for null and empty texts."""
+    quoted ones of either spelling, the number of words, and the summed weights of misspelled
+    ``learned`` words.  All 0 for null and empty texts."""
     schema = T.StructType([T.StructField(f, T.DoubleType()) for f in FEATURES])
-    key = tuple(sorted(terms.items())), tuple(sorted(stems.items()))
+    key = tuple(tuple(sorted(words.items())) for words in (terms, stems, learned or {}))
 
     @F.arrow_udf(schema)
     def weigh(texts: pa.Array) -> pa.Array:
@@ -136,7 +142,7 @@ def insult_weights(text: Column, terms: dict[str, float], stems: dict[str, float
         for part in wordtable.slices(texts):
             words = wordtable.words_of(part)
             found = [find(bare(w)) for w in words.distinct.to_pylist()]
-            weights, errors = np.array(found or [(0, 0)]).T
+            weights, kinds = np.array(found or [(0, 0)]).T
             rows = np.zeros((len(part), len(FEATURES)))
             rows[:, 3] = np.diff(words.starts)
             hits = np.flatnonzero(weights[words.codes])
@@ -144,7 +150,7 @@ def insult_weights(text: Column, terms: dict[str, float], stems: dict[str, float
             for at, row in zip(hits, owners):
                 low, high = max(words.starts[row], at - WINDOW), min(words.starts[row + 1], at + WINDOW + 1)
                 around = words.distinct.take(pa.array(words.codes[low:high])).to_pylist()
-                kind = 2 if is_quoted(around, at - low) else int(errors[words.codes[at]])
+                kind = 2 if is_quoted(around, at - low) else int(kinds[words.codes[at]])
                 rows[row, kind] += weights[words.codes[at]]
             totals.append(rows)
         rows = np.concatenate(totals)
@@ -186,15 +192,34 @@ def learn_stems(labelled: DataFrame) -> dict[str, float]:
     return chosen
 
 
+def learn_words(labelled: DataFrame, terms: dict[str, float],
+                stems: dict[str, float]) -> dict[str, float]:
+    """Weights of the words of toxic texts that begin with a stem, so that they are known when
+    misspelled, and weight 0 for words of clean texts that are one error away from them."""
+    if not stems:
+        return {}
+    words = F.array_distinct(textcols.words(F.lower("text"), r"[^\p{L}]+"))
+    counts = textcols.written(labelled.select("toxic", F.explode(words).alias("word")).groupBy("word")
+                              .agg(F.sum("toxic").alias("hits"), F.sum(1 - F.col("toxic")).alias("others")))
+    toxic, clean = labelled.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
+    lift = (F.col("hits") / toxic) / ((F.col("others") + 1) / (clean + 1))
+    begins = counts.where((lift >= LEAST_LIFT) & F.col("word").rlike(f"^(?:{'|'.join(stems)})"))
+    learned = {r.word: max(w for s, w in stems.items() if r.word.startswith(s)) for r in begins.collect()}
+    near = insult_weights(F.col("word"), terms, stems, learned)["misspelled_learned"] > 0
+    innocent = counts.where((F.col("others") > 0) & (lift < 1)).where(near).select("word").collect()
+    return learned | {r.word: 0.0 for r in innocent}
+
+
 class Scorer:
-    """Weighted stems and regression weights; ``score`` maps a text column to 0..1."""
+    """Weighted stems, learned words and regression weights; ``score`` maps a text column to 0..1."""
 
-    def __init__(self, stems: dict[str, float], weights: list[float], base: float):
-        self.terms = {t: PLAIN_WEIGHT for t in LEXICON}
-        self.stems, self.weights, self.base = stems, weights, base
+    def __init__(self, stems: dict[str, float], learned: dict[str, float], weights: list[float],
+                 base: float):
+        self.terms = dict.fromkeys(LEXICON, PLAIN_WEIGHT)
+        self.stems, self.learned, self.weights, self.base = stems, learned, weights, base
 
     def features(self, text: Column) -> Column:
-        return insult_weights(text, self.terms, self.stems)
+        return insult_weights(text, self.terms, self.stems, self.learned)
 
     def score(self, found: Column) -> Column:
         total = F.lit(self.base)
@@ -206,13 +231,16 @@ class Scorer:
 def train(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> Scorer:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic), using about
     ``documents`` labelled ones.  Without toxic or without clean examples, fixed weights hold:
-    one insult is then enough."""
+    one insult is then enough.  Where no labelled text has a misspelled learned word, such words
+    weigh as much as those spelled right."""
     labels = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()) \
         .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     sample = textcols.hash_sample(labels, "doc_id", textcols.sample_rate(labels, documents))
     labelled = textcols.written(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
                                 .select("text", "toxic"))
-    plain = Scorer(learn_stems(labelled), [2.5, 2.5, 0.5, 0.0], -2.0)
+    stems = learn_stems(labelled)
+    learned = learn_words(labelled, dict.fromkeys(LEXICON, PLAIN_WEIGHT), stems)
+    plain = Scorer(stems, learned, [2.5, 2.5, 0.5, 0.0, 2.5], -2.0)
     rows = textcols.written(labelled.select(F.col("toxic").cast("double").alias("label"),
                                             plain.features(F.col("text")).alias("n"))
                             .select("label", *[F.log1p(F.col("n")[f]).alias(f) for f in FEATURES]))
@@ -220,7 +248,10 @@ def train(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_DOCUMENTS)
         return plain
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
     model = LogisticRegression(maxIter=50, regParam=1e-3).fit(vectors)
-    return Scorer(plain.stems, [float(w) for w in model.coefficients], float(model.intercept))
+    weights = [float(w) for w in model.coefficients]
+    if rows.where("misspelled_learned > 0").isEmpty():
+        weights[MISSPELLED_LEARNED] = weights[0]
+    return Scorer(stems, learned, weights, float(model.intercept))
 
 
 def add_score(docs: DataFrame, scorer: Scorer, text_col: str = "text") -> DataFrame:

@@ -41,6 +41,20 @@ def test_quotation_is_told_from_abuse(spark):
         (1, 1, 0), (0, 0, 1), (0, 0, 1), (0, 0, 1), (0, 0, 0), (0, 0, 0), (0, 0, 0), (1, 0, 0)]
 
 
+def test_learned_insults_are_found_when_misspelled(spark):
+    # Insults and texts are made up for the test; none of the insults is in the lexicon.
+    insults = ["schwachkopf", "drecksack", "hohlbirne"]
+    rows = [(i, f"du {insults[i % 3] if i % 4 == 0 else 'guter'} tag {chr(97 + i % 26)} {chr(97 + i // 26)}x",
+             int(i % 4 == 0)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scorer = toxicity.train(docs, docs.select("doc_id", "toxic"))
+    texts = ["du schwachkopf", "du schwchkopf", "du scwachkopf", "du dreksack", "du drecksakk", "du xrecksack",
+             "du guter tag", "der garten"]
+    new = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    got = [r.toxicity >= 0.5 for r in toxicity.add_score(new, scorer).orderBy("i").collect()]
+    assert got == [True] * 6 + [False] * 2
+
+
 def test_held_out_labels(spark, data_root):
     folder = f"{data_root}/sf0.1"
     got = toxicity.document_toxicity(spark, folder).where("held_out").join(
