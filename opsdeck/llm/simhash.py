@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from opsdeck.llm import textcols
-from opsdeck.llm.components import connected_components
+from opsdeck.operators.components import connected_components
 
 SHINGLE, DISTANCE = 3, 2
 FAN = 16

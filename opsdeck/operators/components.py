@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opsdeck.llm.textcols import written
+from opsdeck.session import shared_dir
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,8 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes with very many neighbours are combined before the shuffle, and each
     round's edges are kept in the checkpoint folder.
     """
-    links = written(edges.where("a <> b").select(F.greatest("a", "b").alias("a"),
-                                                 F.least("a", "b").alias("b")).distinct())
+    shared_dir(edges.sparkSession)
+    links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"),
+                                         F.least("a", "b").alias("b")).distinct().checkpoint()
     before = None
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -32,8 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
                                                               F.col("low").alias("b"))
         lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(lowest, "a")
-        links = written(smaller.select(F.col("b").alias("a"), F.col("low").alias("b"))
-                        .unionByName(lowest.select("a", F.col("low").alias("b")))
-                        .where("a <> b").distinct())
+        links = smaller.select(F.col("b").alias("a"), F.col("low").alias("b")) \
+            .unionByName(lowest.select("a", F.col("low").alias("b"))) \
+            .where("a <> b").distinct().checkpoint()
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())

@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 from opsdeck.llm import simhash
-from opsdeck.llm.components import connected_components
+from opsdeck.operators.components import connected_components
 
 
 def fingerprint(text):
