@@ -1,18 +1,17 @@
 """Alert routing: turn firing alerts into notifications.
 
-Alerts are grouped by (rule, instance).  A group's first notification waits
-``group_wait`` after an alert fires; while it keeps firing it is repeated
-every ``repeat`` interval of its severity; once resolved, the resolution is
-sent on the next ``group_interval`` tick.  A critical alert inhibits
-warnings whose match labels are equal while it fires.  Alerts of one group
-due at the same moment go out as one notification listing their subjects.
+Alerts of one rule and server form a group.  Its first notification goes out ``group_wait_s`` after the
+first alert fires.  From then on the group is looked at every ``group_interval_s``: alerts that joined or
+ended since the last notification are announced, and a group that only keeps firing is repeated after the
+interval of its severity.  A critical alert silences warnings of the same rule and server while it fires.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsdeck.plans import alert_rules
@@ -21,85 +20,94 @@ from opsdeck.sources.tables import read_table
 
 @dataclass(frozen=True)
 class Routing:
-    """Routing settings: waits in seconds and the labels inhibition matches on."""
+    """Waits in seconds, by severity where they differ."""
     group_wait_s: int = 30
     group_interval_s: int = 300
     repeat_s: dict = field(default_factory=lambda: {"critical": 3600, "warning": 4 * 3600})
     default_repeat_s: int = 12 * 3600
-    inhibit_match: tuple = ("instance",)
-
-
-def _interval(seconds):
-    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.cast("double"))
-
-
-def group_timelines(alerts: DataFrame) -> DataFrame:
-    """One row per stretch of time in which a group (rule, severity, instance) has firing alerts."""
-    forever = F.lit("9999-01-01").cast("timestamp")
-    by_start = Window.partitionBy("rule", "severity", "instance").orderBy("fired_at")
-    until = F.coalesce("resolved_at", forever)
-    before = F.max(until).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    starts = (before.isNull() | (F.col("fired_at") > before)).cast("int")
-    return alerts.select("rule", "severity", "instance", "fired_at", until.alias("until"), starts.alias("starts")) \
-        .withColumn("stretch", F.sum("starts").over(by_start)) \
-        .groupBy("rule", "severity", "instance", "stretch") \
-        .agg(F.min("fired_at").alias("fired_at"), F.max("until").alias("until")) \
-        .select("rule", "severity", "instance", "fired_at",
-                F.when(F.col("until") < forever, F.col("until")).alias("resolved_at"))
-
-
-def route_alerts(alerts: DataFrame, end, routing: Routing = Routing()) -> DataFrame:
-    """Notifications for alerts (rule, severity, instance, subject, fired_at,
-    resolved_at); ``end`` is the last evaluation instant (no firing
-    notification is due after it)."""
-    repeat = F.lit(routing.default_repeat_s)
-    for sev, seconds in routing.repeat_s.items():
-        repeat = F.when(F.col("severity") == sev, F.lit(seconds)).otherwise(repeat)
-    first = F.col("fired_at") + _interval(F.lit(routing.group_wait_s))
-    stop = F.coalesce(F.col("resolved_at"), end)
-    span = F.unix_seconds(stop) - F.unix_seconds(first)
-    count = F.when(span < 0, F.lit(0)).otherwise(F.floor(span / F.col("_repeat")) + 1)
-    with_repeat = group_timelines(alerts).withColumn("_repeat", repeat)
-    firing = with_repeat.withColumn("_n", count.cast("int")).where(F.col("_n") > 0) \
-        .withColumn("_i", F.explode(F.sequence(F.lit(0), F.col("_n") - 1))) \
-        .withColumn("notify_at", first + _interval(F.col("_i") * F.col("_repeat"))) \
-        .where(F.col("resolved_at").isNull() | (F.col("notify_at") < F.col("resolved_at"))) \
-        .withColumn("kind", F.lit("firing"))
-    ticks = F.ceil((F.unix_seconds("resolved_at") - F.unix_seconds(first))
-                   / F.lit(routing.group_interval_s))
-    resolved = with_repeat.where(F.col("resolved_at").isNotNull()
-                                 & (F.col("resolved_at") >= first)) \
-        .withColumn("notify_at", first + _interval(ticks * F.lit(routing.group_interval_s))) \
-        .withColumn("kind", F.lit("resolved"))
-    cols = ["rule", "severity", "instance", "fired_at", "resolved_at", "kind",
-            "notify_at"]
-    notes = firing.select(*cols).unionByName(resolved.select(*cols))
-    critical = alerts.where(F.col("severity") == "critical").select(
-        *[F.col(c).alias(f"_c_{c}") for c in routing.inhibit_match],
-        F.col("fired_at").alias("_c_from"), F.col("resolved_at").alias("_c_to"))
-    match = [notes[c].eqNullSafe(critical[f"_c_{c}"]) for c in routing.inhibit_match]
-    during = (notes.notify_at >= critical._c_from) & \
-        (critical._c_to.isNull() | (notes.notify_at < critical._c_to))
-    cond = match[0]
-    for m in match[1:]:
-        cond = cond & m
-    inhibited = notes.where(F.col("severity") == "warning") \
-        .join(critical, cond & during, "left_semi")
-    kept = notes.exceptAll(inhibited)
-    # A notification names the alerts that fire at its time; a resolution those of the whole stretch.
-    group = ["rule", "severity", "instance"]
-    alert = alerts.select(*group, "subject", F.col("fired_at").alias("_from"), F.col("resolved_at").alias("_to"))
-    named = F.col("_from").between(F.col("fired_at"), F.least("notify_at", F.coalesce("resolved_at", "notify_at"))) & (
-        (F.col("kind") == "resolved") | F.col("_to").isNull() | (F.col("_to") > F.col("notify_at")))
-    return kept.join(alert, group).where(named).groupBy("rule", "instance", "severity", "kind", "notify_at").agg(
-        F.count(F.lit(1)).alias("alerts"),
-        F.array_sort(F.collect_set(F.coalesce("subject", F.lit("")))).alias("subjects")) \
-        .select(F.concat_ws("|", "rule", "instance").alias("group_key"), "rule", "severity",
-                "instance", "kind", "notify_at", "alerts", "subjects")
+
+
+GROUP = ["rule", "severity", "instance"]
+FOREVER = 1 << 62
+SECOND = 1_000_000
+
+
+def incidents(alerts: DataFrame, gap_s: int) -> DataFrame:
+    """Number the stretches (``incident``) in which a group has firing alerts, without breaks longer than ``gap_s``.
+    No notification depends on an earlier stretch."""
+    by_start = Window.partitionBy(*GROUP).orderBy("fired")
+    before = F.max("resolved").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    starts = (before.isNull() | (F.col("fired") > before + gap_s * SECOND)).cast("int")
+    return alerts.withColumn("starts", starts).withColumn("incident", F.sum("starts").over(by_start)).drop("starts")
+
+
+def notifications(alerts: list[tuple[str, int, int]], silences: list[tuple[int, int]], wait: int, interval: int,
+                  repeat: int, end: int) -> list[tuple[int, list[str], list[str]]]:
+    """Time, firing and ended subjects of each notification of one group.
+
+    ``alerts`` are subjects with the times they fire and resolve, ``silences`` the times during which nothing is
+    sent.  The group is looked at only when something can have changed.
+    """
+    sent: list[tuple[int, list[str], list[str]]] = []
+    changes = sorted({t for a in alerts for t in a[1:]} | {t for s in silences for t in s})
+    start = min(fired for _, fired, _ in alerts)
+    told: set[str] = set()
+    last, now = 0, start + wait
+    while now <= end:
+        firing = {subject for subject, fired, resolved in alerts if fired <= now < resolved}
+        silent = any(low <= now < high for low, high in silences)
+        ended = told - firing
+        if not silent and (firing - told or ended or (firing and now - last >= repeat)):
+            sent.append((now, sorted(firing), sorted(ended)))
+            told, last = firing, now
+        if firing:
+            # The next look after a change or when the repetition is due.
+            due = min([t for t in changes if t > now] + [max(last + repeat, now + 1)])
+            now += -(-(due - now) // interval) * interval
+        elif told:
+            now += interval
+        else:
+            later = [fired for _, fired, _ in alerts if fired > now]
+            if not later:
+                break
+            now = min(later) + wait
+    return sent
+
+
+def route_alerts(alerts: DataFrame, end: Column, routing: Routing = Routing()) -> DataFrame:
+    """Notifications for alerts (rule, severity, instance, subject, fired_at, resolved_at) up to the instant ``end``:
+    one row each, with the subjects that fire and those that ended since the notification before."""
+    def micros(column: str) -> Column:
+        return F.coalesce(F.unix_micros(column), F.lit(FOREVER))
+
+    rows = alerts.select(*GROUP, F.coalesce("subject", F.lit("")).alias("subject"), micros("fired_at").alias("fired"),
+                         micros("resolved_at").alias("resolved"), F.unix_micros(end).alias("end"))
+    critical = rows.where("severity = 'critical'").groupBy("rule", "instance") \
+        .agg(F.array_sort(F.collect_set(F.struct("fired", "resolved"))).alias("silences")) \
+        .select(F.col("rule").alias("_rule"), F.col("instance").alias("_instance"), "silences")
+    silenced = incidents(rows, routing.group_interval_s).join(
+        critical, (F.col("severity") == "warning") & (F.col("rule") == F.col("_rule"))
+        & F.col("instance").eqNullSafe(F.col("_instance")), "left").drop("_rule", "_instance")
+
+    def notify(group: pd.DataFrame) -> pd.DataFrame:
+        first = group.iloc[0]
+        silences = [] if first["silences"] is None else [(s["fired"], s["resolved"]) for s in first["silences"]]
+        sent = notifications(list(zip(group["subject"], group["fired"], group["resolved"])), silences,
+                             routing.group_wait_s * SECOND, routing.group_interval_s * SECOND,
+                             routing.repeat_s.get(first["severity"], routing.default_repeat_s) * SECOND, first["end"])
+        found = pd.DataFrame(sent, columns=["at", "firing", "ended"])
+        return found.assign(**{c: first[c] for c in GROUP})[[*GROUP, "at", "firing", "ended"]]
+
+    schema = "rule string, severity string, instance string, at long, firing array<string>, ended array<string>"
+    sent = silenced.groupBy(*GROUP, "incident").applyInPandas(notify, schema)
+    return sent.select(
+        F.concat_ws("|", "rule", "instance").alias("group_key"), *GROUP,
+        F.when(F.size("firing") > 0, "firing").otherwise("resolved").alias("kind"), F.timestamp_micros("at").alias("notify_at"),
+        (F.size("firing") + F.size("ended")).cast("long").alias("alerts"), F.col("firing").alias("subjects"),
+        F.col("ended").alias("resolved_subjects"))
 
 
 def alert_routing(spark: SparkSession, base: str) -> DataFrame:
     """Notifications for all metric alert rules, evaluated over the scraped samples."""
     samples = read_table(spark, base, "metric_samples")
-    alerts = alert_rules.all_alerts(samples)
-    return route_alerts(alerts, alert_rules.alert_end(samples))
+    return route_alerts(alert_rules.all_alerts(samples), alert_rules.alert_end(samples))

@@ -49,13 +49,16 @@ def event_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 EVENT_SUMMARY_SQL = """
+WITH e AS (SELECT DISTINCT *, CASE WHEN json_valid(payload) THEN
+             CAST(TRY_CAST(json_extract_string(payload, '$.latency_ms') AS DECIMAL(30,6)) * 1000000 AS HUGEINT) END AS millionths
+           FROM app_events)
 SELECT event_type, lower(trim(severity)) AS severity, origin, count(*) AS total,
        count(*) FILTER (WHERE NOT processed) AS pending,
-       CAST(round(avg(CASE WHEN json_valid(payload) THEN
-            TRY_CAST(json_extract_string(payload, '$.latency_ms') AS DECIMAL(30,6)) END), 2)
+       -- The mean in hundredths, rounded half up in whole numbers.
+       CAST(CAST((2 * sum(millionths) + 10000 * count(millionths)) // (20000 * count(millionths)) AS DECIMAL(16,0)) * 0.01
             AS DECIMAL(16,2)) AS avg_latency_ms,
        max(created_at) AS last_event
-FROM (SELECT DISTINCT * FROM app_events) GROUP BY 1, 2, 3
+FROM e GROUP BY 1, 2, 3
 """
 
 

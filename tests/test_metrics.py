@@ -76,48 +76,46 @@ def test_maintenance_candidates_rules(spark, sf_mid):
         assert r.bloated or r.stale_vacuum
 
 
-def test_alert_routing_rules(spark):
-    # Alerts made up for the test: a warning that is inhibited while a
-    # critical alert of the same instance fires, and a warning on another
-    # instance that repeats every four hours.
-    from opsdeck.plans import alerting
-    t0 = dt.datetime(2025, 12, 30, tzinfo=dt.timezone.utc)
-    h = dt.timedelta(hours=1)
-    rows = [("connections_high", "warning", "db1", None, t0, t0 + 3 * h),
-            ("connections_critical", "critical", "db1", None, t0, t0 + 2 * h),
-            ("connections_high", "warning", "db2", None, t0, None)]
-    alerts = spark.createDataFrame(rows, "rule string, severity string, instance string, "
-                                         "subject string, fired_at timestamp, resolved_at timestamp")
-    end = pd.Timestamp(t0 + 10 * h)
-    out = alerting.route_alerts(alerts, F_lit(end)).collect()
-    got = sorted((r.rule, r.instance, r.kind, r.notify_at.replace(tzinfo=dt.timezone.utc))
-                 for r in out)
-    wait = dt.timedelta(seconds=30)
-    want = sorted([
-        ("connections_critical", "db1", "firing", t0 + wait),
-        ("connections_critical", "db1", "firing", t0 + wait + h),
-        ("connections_critical", "db1", "resolved", t0 + wait + 2 * h),
-        ("connections_high", "db1", "resolved", t0 + wait + 3 * h),
-        ("connections_high", "db2", "firing", t0 + wait),
-        ("connections_high", "db2", "firing", t0 + wait + 4 * h),
-        ("connections_high", "db2", "firing", t0 + wait + 8 * h),
-    ])
-    assert got == want
-
-
-def test_alerts_of_a_group_share_one_timeline(spark):
-    # Made-up alerts of two slots that overlap: one wait, one repeat interval, one resolution.
+T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+MINUTE, WAIT = dt.timedelta(minutes=1), dt.timedelta(seconds=30)
+
+
+def routed(spark, rows, minutes):
+    """Notifications of made-up alerts: rule, severity, instance, subject, and the minutes they fire and resolve."""
     from opsdeck.plans import alerting
-    t0, m = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc), dt.timedelta(minutes=1)
-    rows = [("slot_inactive", "warning", "db1", "a", t0, t0 + 200 * m),
-            ("slot_inactive", "warning", "db1", "b", t0 + 100 * m, t0 + 300 * m)]
-    alerts = spark.createDataFrame(rows, "rule string, severity string, instance string, "
-                                         "subject string, fired_at timestamp, resolved_at timestamp")
-    out = alerting.route_alerts(alerts, F_lit(pd.Timestamp(t0 + 600 * m))).collect()
-    got = sorted((r.notify_at.replace(tzinfo=dt.timezone.utc), r.kind, r.subjects) for r in out)
-    wait = dt.timedelta(seconds=30)
-    assert got == [(t0 + wait, "firing", ["a"]), (t0 + wait + 240 * m, "firing", ["b"]),
-                   (t0 + wait + 300 * m, "resolved", ["a", "b"])]
+    at = lambda m: None if m is None else T0 + m * MINUTE
+    alerts = spark.createDataFrame(
+        [(*r[:4], at(r[4]), at(r[5])) for r in rows],
+        "rule string, severity string, instance string, subject string, fired_at timestamp, resolved_at timestamp")
+    out = alerting.route_alerts(alerts, F_lit(pd.Timestamp(at(minutes)))).collect()
+    return sorted(((r.notify_at.replace(tzinfo=dt.timezone.utc) - T0 - WAIT) / MINUTE, r.rule, r.severity, r.instance,
+                   r.kind, r.subjects, r.resolved_subjects) for r in out)
+
+
+def test_alerts_repeat_by_severity(spark):
+    rows = [("down", "critical", "db1", None, 0, 120), ("slow", "warning", "db1", None, 0, 180),
+            ("slow", "warning", "db2", None, 0, None), ("short", "warning", "db2", None, 0, 0.4)]
+    assert routed(spark, rows, 600) == sorted(
+        [(m, "down", "critical", "db1", "firing", [""], []) for m in (0, 60)]
+        + [(120, "down", "critical", "db1", "resolved", [], [""])]
+        + [(0, "slow", "warning", "db1", "firing", [""], []), (180, "slow", "warning", "db1", "resolved", [], [""])]
+        + [(m, "slow", "warning", "db2", "firing", [""], []) for m in (0, 240, 480)])
+
+
+def test_changes_of_a_group_are_announced_at_its_next_look(spark):
+    rows = [("slot", "warning", "db1", "a", 0, 200), ("slot", "warning", "db1", "b", 11, 300),
+            ("slot", "warning", "db1", "a", 400, 401)]
+    found = [(m, kind, now, ended) for m, _, _, _, kind, now, ended in routed(spark, rows, 600)]
+    assert found == [(0, "firing", ["a"], []), (15, "firing", ["a", "b"], []), (200, "firing", ["b"], ["a"]),
+                     (300, "resolved", [], ["b"]), (400, "firing", ["a"], []), (405, "resolved", [], ["a"])]
+
+
+def test_a_critical_alert_silences_warnings_of_its_rule_only(spark):
+    rows = [("lag", "critical", "db1", None, 0, 60), ("lag", "warning", "db1", None, 0, 100),
+            ("lag", "warning", "db2", None, 0, None), ("other", "warning", "db1", None, 0, None)]
+    warnings = [r[:4] + r[4:5] for r in routed(spark, rows, 120) if r[2] == "warning"]
+    assert warnings == [(0, "lag", "warning", "db2", "firing"), (0, "other", "warning", "db1", "firing"),
+                        (60, "lag", "warning", "db1", "firing"), (100, "lag", "warning", "db1", "resolved")]
 
 
 def F_lit(ts):
