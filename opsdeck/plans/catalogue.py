@@ -17,13 +17,16 @@ import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from opsdeck.operators import vector_index
 from opsdeck.operators.ranking import top_k, top_n_per_group
 from opsdeck.operators.textrank import query_terms, text_scores
+from opsdeck.operators.vector_index import usable
 from opsdeck.operators.vectors import knn, pair_scores, recommend_unseen, valid_vectors
+from opsdeck.session import new_output_dir
 from opsdeck.sources.tables import read_distinct, read_table
 
 WIDTH = 384
@@ -478,56 +481,58 @@ def embed_text(text: F.Column, dim: int = WIDTH) -> F.Column:
     return encode(text)
 
 
-def rag_context(questions: DataFrame, chunks: DataFrame, faq: DataFrame, n: int = 3,
-                n_faq: int = 2) -> DataFrame:
-    """One prompt per question from its ``n`` most relevant chunks and
-    ``n_faq`` most relevant FAQ entries (cosine of hashed embeddings, shown
-    to 3 decimals).  No model is called; the prompt is the output.
-
-    questions: (question_id, question); chunks: (chunk_id, content);
-    faq: (faq_id, question, answer).  The FAQ is matched on its question."""
-    q = questions.select("question_id", "question",
-                         embed_text(F.col("question"))["embedding"].alias("embedding"))
-    c = chunks.select("chunk_id", "content",
-                      embed_text(F.col("content"))["embedding"].alias("embedding")) \
-        .where(valid_vectors(chunks, "embedding", WIDTH))
-    f = faq.select("faq_id", F.col("question").alias("faq_question"), "answer",
-                   embed_text(F.col("question"))["embedding"].alias("embedding")) \
-        .where(valid_vectors(faq, "embedding", WIDTH))
-    best_chunks = knn(c, q, n, "cosine", corpus_id="chunk_id", query_id="question_id") \
-        .join(c.select("chunk_id", "content"), "chunk_id") \
-        .groupBy("question_id").agg(F.array_sort(F.collect_list(
-            F.struct("rank", "chunk_id", "similarity", "content"))).alias("_c"))
-    best_faq = knn(f, q, n_faq, "cosine", corpus_id="faq_id", query_id="question_id") \
-        .join(f.select("faq_id", "faq_question", "answer"), "faq_id") \
-        .groupBy("question_id").agg(F.array_sort(F.collect_list(
-            F.struct("rank", "faq_id", "similarity", "faq_question", "answer"))).alias("_f"))
-    context = F.array_join(F.transform("_c", lambda x: F.format_string(
-        "[%d] (%.3f) %s", x["rank"], x["similarity"], x["content"])), "\n")
-    answers = F.array_join(F.transform("_f", lambda x: F.format_string(
-        "Q: %s (%.3f)\nA: %s", x["faq_question"], x["similarity"], x["answer"])), "\n")
-    prompt = F.concat_ws("\n\n", F.concat(F.lit("Context:\n"), F.coalesce(context, F.lit(""))),
-                         F.concat(F.lit("FAQ:\n"), F.coalesce(answers, F.lit(""))),
-                         F.concat(F.lit("Question: "), F.col("question")))
-    return q.select("question_id", "question").join(best_chunks, "question_id", "left") \
-        .join(best_faq, "question_id", "left").select(
-            "question_id", "question",
-            F.coalesce(F.transform("_c", lambda x: x["chunk_id"]),
-                       F.array().cast("array<bigint>")).alias("chunk_ids"),
-            F.coalesce(F.transform("_f", lambda x: x["faq_id"]),
-                       F.array().cast("array<bigint>")).alias("faq_ids"),
-            prompt.alias("prompt"))
+def rag_context(questions: DataFrame, chunks: DataFrame, faq: DataFrame, n: int = 3, n_faq: int = 2) -> DataFrame:
+    """A prompt for every question, with the ``n`` most relevant chunks and ``n_faq`` FAQ entries, best first.
+
+    All three tables have text_id, content and embedding, ``faq`` also answer.  Relevance is the cosine
+    similarity of the stored embeddings; texts without a usable one are never chosen, and a question without
+    one gets no context.  No model is called; the prompt is the output.
+    """
+    asked = questions.where(usable("embedding", WIDTH)).select(F.col("text_id").alias("question_id"), "embedding")
+
+    def best(texts: DataFrame, count: int, *more: str) -> DataFrame:
+        found = knn(texts.where(usable("embedding", WIDTH)), asked, count, "cosine", corpus_id="text_id", query_id="question_id")
+        row = F.struct("rank", "text_id", "similarity", "content", *[F.coalesce(c, F.lit("")).alias(c) for c in more])
+        return found.join(texts.drop("embedding"), "text_id").groupBy("question_id").agg(F.array_sort(F.collect_list(row)).alias("found"))
+
+    def field(texts: str, name: str, kind: str) -> Column:
+        return F.coalesce(F.transform(texts, lambda x: x[name]), F.array().cast(f"array<{kind}>"))
+
+    def lines(texts: str, layout: str, *names: str) -> Column:
+        return F.array_join(F.transform(texts, lambda x: F.format_string(layout, *[x[c] for c in names])), "\n")
+
+    context = questions.select(F.col("text_id").alias("question_id"), "content") \
+        .join(best(chunks, n).withColumnRenamed("found", "c"), "question_id", "left") \
+        .join(best(faq, n_faq, "answer").withColumnRenamed("found", "f"), "question_id", "left")
+    return context.select(
+        "question_id", field("c", "text_id", "bigint").alias("chunk_ids"), field("c", "similarity", "double").alias("chunk_relevance"),
+        field("f", "text_id", "bigint").alias("faq_ids"), field("f", "similarity", "double").alias("faq_relevance"),
+        F.concat_ws("\n\n", F.lit("Answer the question from the following context only."),
+                    lines("c", "[%d] (%.3f) %s", "rank", "similarity", "content"),
+                    lines("f", "FAQ (%.3f) %s\nAnswer: %s", "similarity", "content", "answer"),
+                    F.concat(F.lit("Question: "), "content")).alias("prompt"))
 
 
 def help_prompts(spark: SparkSession, base: str) -> DataFrame:
     """A prompt for every question of the help texts, from their document chunks and FAQ entries."""
-    texts = read_table(spark, base, "help_texts").where(F.col("content").isNotNull())
-    return rag_context(
-        texts.where("kind = 'question'").select(F.col("text_id").alias("question_id"),
-                                                F.col("content").alias("question")),
-        texts.where("kind = 'chunk'").select(F.col("text_id").alias("chunk_id"), "content"),
-        texts.where("kind = 'faq'").select(F.col("text_id").alias("faq_id"),
-                                           F.col("content").alias("question"), "answer"))
+    texts = read_table(spark, base, "help_texts")
+    kind = lambda name, *more: texts.where(F.col("kind") == name).select("text_id", "content", "embedding", *more)
+    return rag_context(kind("question"), kind("chunk"), kind("faq", "answer"))
+
+
+def chunk_index_search(spark: SparkSession, base: str, lists: int = 16, probes: int = 8, k: int = 5) -> DataFrame:
+    """The most similar document chunks for every question of the help texts, from a stored index.
+
+    The index is built from the chunks with odd ids; the others arrive later and are added to it.
+    """
+    texts = read_table(spark, base, "help_texts").where(usable("embedding", WIDTH))
+    chunks = texts.where("kind = 'chunk'").select(F.col("text_id").alias("id"), "embedding")
+    folder = new_output_dir(spark, "chunk_index")
+    vector_index.create(chunks.where("id % 2 <> 0"), folder, lists)
+    vector_index.add(chunks.where("id % 2 = 0"), folder)
+    questions = texts.where("kind = 'question'").select(F.col("text_id").alias("query_id"), "embedding")
+    return vector_index.search(questions, folder, k, probes).select(
+        F.col("query_id").alias("question_id"), "rank", F.col("id").alias("chunk_id"), "similarity")
 
 
 def product_embed(spark: SparkSession, base: str) -> DataFrame:
