@@ -29,10 +29,14 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 # Bytes of words, and ids to decode, that one query takes; a longer word is a query's only one.
 BLOCK_BYTES, BLOCK_IDS = 1 << 20, 1 << 19
+# Bytes of texts that are split into words at once.
+SLICE_BYTES = 4 << 20
+# Words that a process remembers with their ids before it starts afresh.
+REMEMBERED = 500_000
 # Words of more bytes go to the query that contracts all pairs of a kind at once.
 LONG_WORD = 256
 
-# Both queries take rows of bytes (word, pos, id, next, next_pos) and give each word's ids.
+# Both queries take rows of bytes (word, pos, id, next, next_pos) and give the rows of tokens left.
 # ``next`` is the id of the following token, null at the end of a word.
 WORD_MERGES = """
 WITH RECURSIVE tokens(word, pos, id, next, next_pos, open) AS (
@@ -51,7 +55,7 @@ WITH RECURSIVE tokens(word, pos, id, next, next_pos, open) AS (
           CASE WHEN p.pos = first_pos THEN s.next WHEN p.next_pos = first_pos THEN s.merged ELSE p.next END,
           CASE WHEN p.pos = first_pos THEN s.next_pos ELSE p.next_pos END, s.word IS NOT NULL
    FROM pairs p LEFT JOIN step s ON s.word = p.word WHERE s.word IS NULL OR p.pos <> gone))
-SELECT word, list(id ORDER BY pos) AS ids FROM tokens WHERE NOT open GROUP BY word ORDER BY word
+SELECT word, pos, id FROM tokens WHERE NOT open
 """
 
 # A long word would need a round for each of its tokens.  Here a round contracts all pairs of the
@@ -86,12 +90,13 @@ WITH RECURSIVE tokens(word, pos, id, next, next_pos, open) AS (
      WHERE NOT EXISTS (FROM taken x WHERE x.word = p.word AND x.next_pos = p.pos))
    SELECT e.word, e.pos, e.id, n.id, e.next_pos, e.open
    FROM ends e LEFT JOIN ends n ON n.word = e.word AND n.pos = e.next_pos))
-SELECT word, list(id ORDER BY pos) AS ids FROM tokens WHERE NOT open GROUP BY word ORDER BY word
+SELECT word, pos, id FROM tokens WHERE NOT open
 """
 
+# The vocabulary's bytes are held as characters of the same numbers.
 DECODE = """
-SELECT text, unhex(string_agg(hex, '' ORDER BY pos)) AS bytes
-FROM ids JOIN vocabulary USING (id) GROUP BY text ORDER BY text
+SELECT text, array_to_string(list(bytes ORDER BY pos), '') AS bytes
+FROM ids JOIN vocabulary USING (id) GROUP BY text
 """
 
 
@@ -102,7 +107,7 @@ class Merger:
         with open(path, "rb") as lines:
             pairs = [line.split() for line in lines if line.strip()]
         ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens, self.ids = pa.array(list(ranks), pa.binary()), np.array(list(ranks.values()), np.int32)
+        self.tokens = pa.array(list(ranks), pa.binary()), np.array(list(ranks.values()), np.int32)
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         halves = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items()
                   for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
@@ -116,25 +121,42 @@ class Merger:
               SELECT token, min(id) AS lowest
               FROM (SELECT a AS token, id FROM pairs UNION ALL SELECT b, id FROM pairs) GROUP BY token)
             ON token = id""")
-        self.database.register("names", pa.table({"id": self.ids, "hex": [t.hex() for t in ranks]}))
+        self.database.register("names", pa.table({"id": self.tokens[1], "bytes": [t.decode("latin-1") for t in ranks]}))
         self.database.execute("CREATE TABLE vocabulary AS FROM names")
+        self.forget()
+
+    def forget(self) -> None:
+        """Know only the vocabulary: a word that is a token itself has that one id."""
+        self.words, self.ids = self.tokens
+        self.starts = np.arange(len(self.ids) + 1)
 
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words in a row, and how many each word has.  A word that is a token itself
-        is that token; an empty word has no ids."""
+        """Ids of all words in a row, and how many each word has."""
+        if len(self.words) > REMEMBERED:
+            self.forget()
         words = words.cast(pa.binary())
-        known = pc.index_in(words, self.tokens)
-        whole = known.is_valid().to_numpy(zero_copy_only=False)
-        sizes = pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
-        counts = whole.astype(np.int64)
-        found = [(np.flatnonzero(whole), self.ids[known.drop_null().to_numpy()])]
+        place = pc.index_in(words, self.words)
+        new = place.is_null().to_numpy(zero_copy_only=False)
+        place = pc.fill_null(place, -1).to_numpy().astype(np.int64)
+        if new.any():
+            place[new] = len(self.words) + np.arange(new.sum())
+            self.learn(words.filter(pa.array(new)))
+        counts = np.diff(self.starts)[place]
+        shift = np.repeat(self.starts[place] - np.cumsum(counts) + counts, counts)
+        return self.ids[shift + np.arange(len(shift))], counts
+
+    def learn(self, words: pa.Array) -> None:
+        sizes = pc.binary_length(words).to_numpy().astype(np.int64)
+        counts, found = np.zeros(len(words), np.int64), [(np.zeros(0, np.int64), np.zeros(0, np.int32))]
         for query, chosen in ((WORD_MERGES, sizes <= LONG_WORD), (LONG_WORD_MERGES, sizes > LONG_WORD)):
-            for block in blocks(np.flatnonzero(chosen & ~whole & (sizes > 0)), sizes):
+            for block in blocks(np.flatnonzero(chosen & (sizes > 0)), sizes):
                 ids, held = self.merge(query, words.take(pa.array(block)), sizes[block])
                 counts[block] = held
                 found.append((np.repeat(block, held), ids))
-        owner = np.concatenate([f[0] for f in found])
-        return np.concatenate([f[1] for f in found])[np.argsort(owner, kind="stable")], counts
+        owner, ids = (np.concatenate(f) for f in zip(*found))
+        self.words = pa.concat_arrays([self.words, words])
+        self.ids = np.concatenate([self.ids, ids[np.argsort(owner, kind="stable")]])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
 
     def merge(self, query: str, words: pa.Array, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         letters = self.byte_ids[np.frombuffer(b"".join(words.to_pylist()), np.uint8)]
@@ -146,8 +168,9 @@ class Merger:
             "word": np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), "pos": pos.astype(np.int32),
             "id": letters, "next": pa.array(np.roll(letters, -1), mask=last),
             "next_pos": pa.array((pos + 1).astype(np.int32), mask=last)}))
-        ids = self.database.sql(query).to_arrow_table()["ids"].combine_chunks()
-        return ids.flatten().to_numpy(), pc.list_value_length(ids).to_numpy()
+        rows = self.database.sql(query).to_arrow_table()
+        word, pos, ids = (rows[name].to_numpy() for name in ("word", "pos", "id"))
+        return ids[np.argsort(word.astype(np.int64) << 32 | pos)], np.bincount(word, minlength=len(sizes))
 
     def decode(self, ids: np.ndarray, owner: np.ndarray, texts: int) -> list[bytes]:
         """The bytes of ``texts`` texts, whose ids follow each other; ``owner`` is each id's text.
@@ -159,7 +182,7 @@ class Merger:
                 "id": ids[part], "text": owner[part], "pos": np.arange(len(ids[part]), dtype=np.int32)}))
             rows = self.database.sql(DECODE).to_arrow_table()
             for text, data in zip(rows["text"].to_pylist(), rows["bytes"].to_pylist()):
-                parts[text].append(data)
+                parts[text].append(data.encode("latin-1"))
         return [b"".join(p) for p in parts]
 
 
@@ -181,7 +204,7 @@ def encode(text: Column, path: str, pattern: str = PATTERN) -> Column:
     def ids(texts: pa.Array) -> pa.Array:
         split = regex.compile(pattern)
         values, ends = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        for part in wordtable.slices(texts):
+        for part in wordtable.slices(texts, SLICE_BYTES):
             words = [split.findall(t) for t in part.to_pylist()]
             coded = pa.array([w for found in words for w in found], pa.string()).dictionary_encode()
             flat, counts = merger(path).encode(coded.dictionary)

@@ -20,15 +20,15 @@ class Words(NamedTuple):
     distinct: pa.Array
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Runs of texts of about ``SLICE_BYTES`` each, so that memory does not grow with the batch.
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Runs of texts of about ``size`` bytes each, so that memory does not grow with the batch.
     A longer text is a slice of its own.  Null texts become empty."""
     texts = pc.fill_null(texts, "")
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
     low = 0
     while low < len(texts):
         done = ends[low - 1] if low else 0
-        high = max(low + 1, int(np.searchsorted(ends, done + SLICE_BYTES, "right")))
+        high = max(low + 1, int(np.searchsorted(ends, done + size, "right")))
         yield texts.slice(low, high - low)
         low = high
 
@@ -57,6 +57,7 @@ class Trie:
     def __init__(self, strings: list[str]):
         edges, self.parent, self.letter = {}, [-1], [0]
         self.node_of = {"": 0}
+        self.depth = max(map(len, strings), default=0)
         for string in strings:
             node = 0
             for letter in map(ord, string):

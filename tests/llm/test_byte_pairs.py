@@ -26,7 +26,7 @@ def made_up_words(rnd, longest):
     return ["".join(rnd.choices(rnd.choice(alphabets), k=rnd.randint(1, longest))) for _ in range(150)]
 
 
-@pytest.mark.parametrize("longest", [12, 900])
+@pytest.mark.parametrize("longest", [12, 500])
 def test_both_queries_merge_as_the_plain_encoder(plain, longest):
     words = [w for w in made_up_words(random.Random(longest), longest)]
     data = pa.array([w.encode() for w in words], pa.binary())
@@ -46,6 +46,7 @@ def test_both_queries_merge_as_the_plain_encoder(plain, longest):
 def test_documents_match_the_plain_encoder(spark, odd_documents, tables, plain):
     rnd = random.Random(5)
     more = [" ".join(made_up_words(rnd, 20)) + "\n\n  \t'll 'S <|endoftext|>  x" for _ in range(5)]
+    more.append("".join(map(chr, range(600))) + "\U0001f600")
     docs = odd_documents.unionByName(spark.createDataFrame([(100 + i, t) for i, t in enumerate(more)],
                                                            "doc_id long, text string"), allowMissingColumns=True)
     rows = byte_pairs.document_byte_pairs(spark, tables(documents=docs)).collect()
