@@ -1,9 +1,9 @@
 """Benchmark decontamination: find the word windows of benchmark items in a corpus.
 
-The windows of all items form a hash table that every task holds: a broadcast behind a
-check of its row count, and a shuffled join beyond it.  Every word window of every
-document is looked up by hash, hits are verified word by word, and only verified hits
-are shuffled.
+The 64-bit hashes of all items' windows form a hash table that every task holds; a large
+benchmark is dealt into tables of bounded size, each looked up in a pass of its own.  Every word
+window of every document is looked up by hash.  Only those found are kept, and verified
+word by word, so no other window is ever shuffled.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from opsdeck.llm import textcols
 
 WINDOW = 10
-# Windows of about 100 bytes each that one broadcast may hold.
-MAX_BROADCAST_WINDOWS = 500_000
+# Hashes that one broadcast holds, about.
+TABLE_HASHES = 4_000_000
 
 
 def item_words(text: Column) -> Column:
@@ -40,7 +40,7 @@ def item_windows(items: DataFrame, id_col: str, text_col: str, window: int) -> D
 
 def find_hits(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               item_id_col: str = "item_id", item_text_col: str = "text",
-              window: int = WINDOW) -> DataFrame:
+              window: int = WINDOW, table_hashes: int = TABLE_HASHES) -> DataFrame:
     """One row per document with hits: doc_id, text_hash, n_hit (words inside an occurring
     window), items (sorted distinct ids as strings of the items met; an item without an
     id still counts as a hit but is not listed).
@@ -62,21 +62,24 @@ def find_hits(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_co
         keyed = distinct.where(F.col("length") == length) \
             .withColumn("parts", F.split("words", " ")) \
             .select(F.xxhash64(*[F.get("parts", F.lit(i)) for i in anchors]).alias("hash"), "words")
-        if sum(counts.values()) <= MAX_BROADCAST_WINDOWS:
-            keyed = F.broadcast(keyed)
         probes = own.select("doc_id", "text_hash", F.posexplode(
             windows_of(F.col("w"), length)).alias("at", "x")) \
             .withColumn("hash", F.xxhash64(*[F.col(f"x.w{i}") for i in anchors]))
-        found = probes.join(keyed, "hash").where(
-            F.concat_ws(" ", *[F.col(f"x.w{i}") for i in range(length)]) == F.col("words")) \
-            .select("doc_id", "text_hash", F.col("at").cast("long"),
-                    F.lit(length).cast("long").alias("length"), "words")
-        hits = found if hits is None else hits.unionByName(found)
+        passes = -(-counts[length] // table_hashes)
+        for number in range(passes):
+            table = keyed.select("hash").distinct().where(F.pmod("hash", F.lit(passes)) == number)
+            found = textcols.written(probes.join(F.broadcast(table), "hash").select(
+                "doc_id", "text_hash", "at", "hash",
+                F.concat_ws(" ", *[F.col(f"x.w{i}") for i in range(length)]).alias("words")))
+            found = found.join(keyed, ["hash", "words"]).select(
+                "doc_id", "text_hash", F.col("at").cast("long"),
+                F.lit(length).cast("long").alias("length"), "words")
+            hits = found if hits is None else hits.unionByName(found)
     if hits is None:
         return own.where(F.lit(False)).select(
             "doc_id", "text_hash", F.lit(0).cast("long").alias("n_hit"),
             F.expr("cast(array() as array<string>)").alias("items"))
-    return summarise(textcols.written(hits), by_item.select("item_id", "words"))
+    return summarise(hits, by_item.select("item_id", "words"))
 
 
 def summarise(hits: DataFrame, by_item: DataFrame) -> DataFrame:

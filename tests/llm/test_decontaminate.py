@@ -65,3 +65,12 @@ def test_drop_keeps_clean_rows_and_columns(spark, odd_documents):
     assert decontaminate.drop_contaminated(odd_documents, items.limit(0)).count() \
         == odd_documents.count()
     assert decontaminate.drop_contaminated(odd_documents.limit(0), items).count() == 0
+
+
+def test_large_benchmarks_take_several_passes(spark, sf_small):
+    docs, items = (spark.read.parquet(f"{sf_small}/{t}.parquet") for t in ("documents", "benchmark"))
+
+    def hits(**limit):
+        return sorted(map(str, decontaminate.find_hits(docs, items, **limit).collect()))
+
+    assert hits(table_hashes=300) == hits() != []
