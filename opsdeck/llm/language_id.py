@@ -21,17 +21,17 @@ from pyspark.sql import types as T
 from opsdeck.llm import textcols, wordtable
 from opsdeck.llm.token_counts import START, VOCABULARY, vocabulary
 
-# Labelled documents to learn from, about; and the longest piece used.
+# Labelled documents to learn from, about.
 SAMPLE_DOCUMENTS = 8_000
-LONGEST_PIECE = 8
+# Letters after which probabilities are scaled; so many cannot vanish.
+SCALED_EVERY = 8
 UNKNOWN = "und"
 
 
 @lru_cache(maxsize=2)
 def piece_trie(path: str) -> tuple[wordtable.Trie, np.ndarray]:
     """Lower-case letter pieces of the vocabulary as a trie, and each node's piece number or -1."""
-    pieces = sorted({p.lower() for p in vocabulary(path)
-                     if p.strip(START).isalpha() and len(p) <= LONGEST_PIECE})
+    pieces = sorted({p.lower() for p in vocabulary(path) if p.strip(START).isalpha()})
     trie = wordtable.Trie(pieces)
     numbers = np.full(len(trie.parent), -1, np.int64)
     for i, piece in enumerate(pieces):
@@ -64,13 +64,13 @@ def forward(words: pa.Array, path: str, table: np.ndarray) -> np.ndarray:
         group = order[low:high]
         low = high
         width = int(sizes[group[-1]]) + 1
-        letter = np.zeros((width + LONGEST_PIECE, len(group)), np.int64)
+        letter = np.zeros((width + trie.depth, len(group)), np.int64)
         letter[0] = ord(START)
         for i in range(1, width):
             inside = i <= sizes[group]
             letter[i, inside] = points[starts[group[inside]] + i - 1]
         # reach[i % window] is the probability of the first i letters, divided by exp(scale).
-        window = LONGEST_PIECE + 1
+        window = trie.depth + 1
         reach = np.zeros((window, len(group), table.shape[1]))
         reach[0] = 1
         scale = np.zeros((len(group), table.shape[1]))
@@ -79,7 +79,7 @@ def forward(words: pa.Array, path: str, table: np.ndarray) -> np.ndarray:
             reach[i % window] = 0
             active = np.arange(np.searchsorted(sizes[group], i, "left"), len(group))
             nodes = np.zeros(len(active), np.int64)
-            for step in range(LONGEST_PIECE):
+            for step in range(trie.depth):
                 nodes = trie.step(nodes, letter[i + step, active])
                 if step == 0:
                     lone = (nodes < 0) | (numbers[nodes] < 0)
@@ -91,23 +91,28 @@ def forward(words: pa.Array, path: str, table: np.ndarray) -> np.ndarray:
                 reach[(i + step + 1) % window, active[hit]] += here[active[hit]] * table[piece[hit]]
             ended = np.flatnonzero(sizes[group] == i)
             result[group[ended]] = np.log(reach[(i + 1) % window, ended]) + scale[ended]
-            peak = reach.max(axis=0)
-            peak[peak == 0] = 1
-            reach /= peak
-            scale += np.log(peak)
+            if i % SCALED_EVERY == SCALED_EVERY - 1:
+                peak = reach.max(axis=0)
+                peak[peak == 0] = 1
+                reach /= peak
+                scale += np.log(peak)
     return result
 
 
 def train(docs: DataFrame, text_col: str, lang_col: str, path: str,
           documents: int = SAMPLE_DOCUMENTS) -> tuple[list[str], np.ndarray]:
-    """Languages and their piece probabilities, from a sample of about ``documents`` texts.
+    """Languages and their piece probabilities, from a sample of about ``documents`` texts.  Every
+    language may fill an equal share of the sample, so a rare one is learned too.
 
     Tasks count the pieces of the vocabulary's own segmentation per language; the driver gets at
     most one row per piece and language.  Half a count is added to every piece.
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()) \
         .select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    sample = textcols.hash_sample(labelled, "text", textcols.sample_rate(labelled, documents))
+    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    rates = docs.sparkSession.createDataFrame(
+        [(lang, min(1.0, documents / len(sizes) / n)) for lang, n in sizes.items()], "lang string, rate double")
+    sample = textcols.hash_sample(labelled.join(F.broadcast(rates), "lang"), "text", F.col("rate"))
 
     def count(batches):
         trie, numbers = piece_trie(path)
@@ -140,7 +145,7 @@ def longest_pieces(word: str, trie: wordtable.Trie, numbers: np.ndarray) -> list
     found, at = [], 0
     while at < len(word):
         node, best, size = 0, -1, 1
-        for end in range(at, min(len(word), at + LONGEST_PIECE)):
+        for end in range(at, min(len(word), at + trie.depth)):
             node = trie.edges.get(node << 21 | ord(word[end]), -1)
             if node < 0:
                 break

@@ -94,10 +94,10 @@ def sample_rate(df: DataFrame, rows: int) -> float:
     return min(1.0, rows / max(df.count(), 1))
 
 
-def hash_sample(df: DataFrame, column: str, rate: float) -> DataFrame:
+def hash_sample(df: DataFrame, column: str, rate: float | Column) -> DataFrame:
     """The rows whose hashed column falls in the lowest ``rate`` of all hashes."""
     steps = 1 << 30
-    return df.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(column)), F.lit(steps)) < int(rate * steps))
+    return df.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(column)), F.lit(steps)) < F.lit(rate) * steps)
 
 
 def spans_text(spans: Column, kinds: Sequence[str]) -> Column:

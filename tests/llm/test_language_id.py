@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opsdeck.llm import language_id
-from opsdeck.llm.token_counts import START, VOCABULARY
+from opsdeck.llm.token_counts import START, VOCABULARY, vocabulary
 
 
 @pytest.fixture(scope="module")
@@ -19,7 +19,7 @@ def plain(word, trie, numbers, table):
     word = START + word
     reach = [np.ones(table.shape[1])] + [np.zeros(table.shape[1]) for _ in word]
     for i in range(len(word)):
-        for j in range(i + 1, min(len(word), i + language_id.LONGEST_PIECE) + 1):
+        for j in range(i + 1, min(len(word), i + trie.depth) + 1):
             node = trie.node_of.get(word[i:j])
             node = None if node is not None and numbers[node] < 0 else node
             if node is not None:
@@ -42,6 +42,30 @@ def test_forward_sums_all_segmentations(path):
     assert np.isfinite(language_id.forward(pa.array(["ab" * 20_000]), path, table)).all()
 
 
+def test_all_letter_pieces_take_part(path):
+    trie, numbers = language_id.piece_trie(path)
+    letters = {p.lower() for p in vocabulary(path) if p.strip(START).isalpha()}
+    assert trie.depth == max(map(len, letters)) > 8 and numbers.max() + 1 == len(letters)
+
+
+def test_document_scores_match_a_plain_sum(spark, path, tables):
+    # Texts made up for the test; the rare language has one labelled document.
+    rows = [(i, f"the house number {i} and the garden", "en") for i in range(40)]
+    rows += [(100 + i, f"das Haus {i} und der Garten", "de") for i in range(40)]
+    rows.append((201, "kissa istuu talossa", "fi"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    langs, table = language_id.train(docs, "text", "lang", path, documents=30)
+    assert langs == ["de", "en", "fi"]
+    trie, numbers = language_id.piece_trie(path)
+    texts = ["the garden", "kissa, talossa!", "und"]
+    got = spark.createDataFrame([(t,) for t in texts], "text string").select(
+        "text", language_id.predict(F.col("text"), langs, table, path).alias("best")).collect()
+    for r in got:
+        logs = sum(plain(w, trie, numbers, table) for w in r.text.replace(",", "").replace("!", "").split())
+        share = np.exp(logs - logs.max()) / np.exp(logs - logs.max()).sum()
+        assert r.best.lang == langs[int(logs.argmax())] and r.best.score == pytest.approx(share.max())
+
+
 def test_held_out_accuracy(spark, sf_mid):
     got = language_id.document_languages(spark, sf_mid).join(
         spark.read.parquet(f"{sf_mid}/documents.parquet").select("doc_id", "lang"), "doc_id")
