@@ -18,13 +18,13 @@ def plain(text):
         places += at
         labels |= {label} if at else set()
     more = set(labels)
-    lines = [words_of(line) for line in (text or "").split("\n")]
-    reach = max(len(words_of(notice)) for _, notice in licenses.NOTICES)
-    ends = [sum(map(len, lines[:i + 1])) for i in range(len(lines))]
-    around = [lines[i][-reach:] + words[end:end + reach] for i, end in enumerate(ends) if lines[i]]
-    for block in lines + around:
-        for label, notice in licenses.NOTICES:
-            want = set(words_of(notice))
+    for label, notice in licenses.NOTICES:
+        want, reach = set(words_of(notice)), licenses.reach_of(notice)
+        lines = [words_of(line) for line in (text or "").split("\n")]
+        lines = [line[i:i + reach] for line in lines for i in range(0, len(line), reach)]
+        ends = [sum(map(len, lines[:i + 1])) for i in range(len(lines))]
+        around = [lines[i][-reach:] + words[end:end + reach] for i, end in enumerate(ends)]
+        for block in lines + around:
             if len(want & set(block)) >= math.ceil(licenses.CONTAINMENT * len(want) - 1e-9):
                 more.add(label)
     return (len(words), len(places), min(places, default=None), max(places, default=None),
@@ -62,6 +62,17 @@ def test_notices_are_found_however_they_are_wrapped(spark):
         i: ("mit", 2 if 0 < i < 7 else 0, 1.0) for i in range(8)}
 
 
+def test_scattered_words_are_no_notice_and_whole_texts_are(spark):
+    filler = "made up words stand here for the test "
+    scattered = (filler * 9).join(["released ", "under ", "the ", "MIT ", "license "])
+    texts = [scattered * 3, filler * 40 + "Released under the MIT License " + filler * 40,
+             filler * 50 + " ".join(licenses.ISC_TEXT.split()), "\n".join(textwrap.wrap(licenses.BSD_TEXT, 70)),
+             filler * 5 + licenses.APACHE_HEADER.replace("required", "wanted")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {(r.doc_id, r.label) for r in licenses.find_notices(docs).collect()}
+    assert found == {(1, "mit"), (2, "isc"), (3, "bsd"), (4, "apache-2")}
+
+
 def test_lower_threshold_and_empty_table(spark, odd_documents):
     docs = spark.createDataFrame([(1, "no\npermission granted free of charge to any person")],
                                  "doc_id long, text string")
