@@ -265,7 +265,8 @@ def pack(parts: DataFrame, length: int = SEQUENCE_LENGTH, group_pieces: int = GR
             offset[held] = np.cumsum(sizes[held]) - sizes[held]
         return rows.assign(sequence_id=sequence, offset=offset)
 
-    by = F.pmod(F.xxhash64(*parts.columns), F.lit(groups))
+    # Numbers of stored rows stay the same, and equal rows have different ones.
+    by = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups))
     return parts.withColumn("pack_group", by).groupBy("pack_group").applyInPandas(place, schema)
 
 

@@ -133,7 +133,8 @@ def build_shards(terms: DataFrame, shard_terms: int = SHARD_TERMS) -> DataFrame:
     """``terms`` (lang, term) to one perfect hash per row: lang, shard, shards (of the language),
     terms (by slot) and pilots."""
     sizes = terms.groupBy("lang").agg(F.ceil(F.count("*") / shard_terms).cast("int").alias("shards"))
-    dealt = terms.join(sizes, "lang").withColumn("shard", F.pmod(F.xxhash64("term"), "shards").cast("int"))
+    # One row per language, so a large language is not gathered in one task.
+    dealt = terms.join(F.broadcast(sizes), "lang").withColumn("shard", F.pmod(F.xxhash64("term"), "shards").cast("int"))
 
     def build(shard: pa.Table) -> pa.Table:
         held = shard["term"].combine_chunks()

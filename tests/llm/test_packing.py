@@ -78,3 +78,9 @@ def test_local_search_improves_on_best_fit():
 
 def test_empty_table(spark, path, odd_documents):
     assert packing.pack_documents(odd_documents.limit(0), path).count() == 0
+
+
+def test_equal_rows_are_spread_over_groups(spark):
+    parts = spark.range(3000).selectExpr("cast(1 as long) doc_id", "cast(100 as long) length").checkpoint()
+    rows = packing.pack(parts, 2048, group_pieces=300).collect()
+    assert len(rows) == 3000 and len({r.sequence_id >> 32 for r in rows}) == 10
