@@ -68,7 +68,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], col_name: str,
     and shifted by the row counts of the earlier ranges (a table with one row
     per range).
     """
-    parts = num_partitions or df.sparkSession.sparkContext.defaultParallelism
+    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = _ranged(df, parts, order)
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
@@ -91,7 +91,7 @@ def rank_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Colum
     many tasks; each task numbers its rows per group, and a small table of
     per-(range, group) counts supplies the offset of every range.
     """
-    parts = num_partitions or df.sparkSession.sparkContext.defaultParallelism
+    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_cols = [F.col(k) for k in keys]
     ranged = _ranged(df, parts, [*key_cols, *order])
     local = ranged.withColumn(

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsdeck.functions.common import clean_lower, round_half_up
 from opsdeck.functions.jsonfields import ROW_JSON, field_is_string, field_number
-from opsdeck.operators.ranking import (global_row_number, latest_per_key,
+from opsdeck.operators.ranking import (global_row_number, latest_per_key, rank_within_groups,
                                        top_k, top_n_per_group)
 from opsdeck.session import new_output_dir
 from opsdeck.sources.sinks import read_quarters, write_by_quarter
@@ -520,6 +520,49 @@ def column_profile(spark: SparkSession, base: str) -> DataFrame:
                            F.array().cast("array<double>")).alias("top_freqs"))
 
 
+def load_order_correlation(spark: SparkSession, base: str) -> DataFrame:
+    """How closely each column of the orders table follows the order of loading: the rank correlation of its
+    values with ``order_id``.  Near 1 or -1, a range filter on the column can skip most files.
+
+    Equal values share the mean of their ranks.  The values of all columns are numbered together over ranges, so no
+    column is sorted in one task, and a frequent value is one row before the sums.
+    """
+    orders = read_distinct(spark, base, "shop_orders")
+    kinds = {f.name: f.dataType.typeName() for f in orders.schema.fields}
+
+    def value(name: str) -> Column:
+        column, nothing = F.col(name), F.lit(None)
+        number, text = {"timestamp": (F.unix_micros(column), nothing), "string": (nothing, column)}.get(
+            kinds[name], (column, nothing))
+        return F.when(F.col(name).isNotNull(), F.struct(number.cast("decimal(38,6)").alias("number"), text.cast("string").alias("text")))
+
+    stacked = orders.select("order_id", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), value(c).alias("value")) for c in kinds])).alias("kv")) \
+        .select("order_id", "kv.*").where("value IS NOT NULL")
+    loaded = rank_within_groups(stacked, ["column_name"], [F.asc("order_id")], "x")
+    ranked = rank_within_groups(loaded, ["column_name"], [F.asc("value")], "y")
+    # Rows of one value have consecutive numbers, whose mean is the rank they share.
+    tied = ranked.groupBy("column_name", "value").agg(
+        F.count("*").alias("n"), F.avg(F.col("y").cast("double")).alias("y"), F.sum(F.col("x").cast("double")).alias("x"))
+    n, middle = F.sum("n").cast("double"), (F.sum("n") + 1) / 2
+    sums = tied.groupBy("column_name").agg(
+        F.sum("n").alias("values"), (F.sum(F.col("x") * F.col("y")) - n * middle * middle).alias("xy"),
+        (F.sum(F.col("n") * F.col("y") * F.col("y")) - n * middle * middle).alias("yy"),
+        (n * (n * n - 1) / 12).alias("xx"), F.count("*").alias("different"))
+    names = spark.createDataFrame([(c,) for c in kinds], "column_name string")
+    return names.join(sums, "column_name", "left").select(
+        "column_name", F.coalesce("values", F.lit(0)).cast("long").alias("values"),
+        F.when(F.col("different") > 1, F.col("xy") / F.sqrt(F.col("xx") * F.col("yy"))).alias("correlation"))
+
+
+LOAD_ORDER_CORRELATION_SQL = "WITH d AS (SELECT DISTINCT ON (order_id) * FROM shop_orders)" + " UNION ALL ".join(f"""
+SELECT '{name}' AS column_name, count(*) AS values, CASE WHEN count(DISTINCT v) > 1 THEN corr(y, x) END AS correlation
+FROM (SELECT {name} AS v, row_number() OVER (ORDER BY order_id) AS x,
+             rank() OVER (ORDER BY {name}) + (count(*) OVER (PARTITION BY {name}) - 1) / 2 AS y
+      FROM d WHERE {name} IS NOT NULL)
+""" for name in ("order_id", "customer_id", "status", "total", "region", "payment", "created_at", "updated_at"))
+
+
 def null_audit(spark: SparkSession, base: str,
                tables=("shop_customers", "shop_orders")) -> DataFrame:
     """Null counts of every column, one aggregate pass per table."""

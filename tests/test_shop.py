@@ -22,6 +22,7 @@ CASES = [
     (shop.table_row_counts, shop.TABLE_ROW_COUNTS_SQL),
     (shop.duplicate_customers, shop.DUPLICATE_CUSTOMERS_SQL),
     (shop.null_audit, shop.NULL_AUDIT_SQL),
+    (shop.load_order_correlation, shop.LOAD_ORDER_CORRELATION_SQL),
     (shop.migration_validation, shop.MIGRATION_VALIDATION_SQL),
 ]
 
