@@ -8,6 +8,7 @@ interval of its severity.  A critical alert silences warnings of the same rule a
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -26,6 +27,11 @@ class Routing:
     repeat_s: dict = field(default_factory=lambda: {"critical": 3600, "warning": 4 * 3600})
     default_repeat_s: int = 12 * 3600
 
+    def micros(self, severity: str) -> tuple[int, int, int]:
+        """Group wait, group interval and repetition of a severity in microseconds."""
+        repeat = self.repeat_s.get(severity, self.default_repeat_s)
+        return self.group_wait_s * SECOND, self.group_interval_s * SECOND, repeat * SECOND
+
 
 GROUP = ["rule", "severity", "instance"]
 FOREVER = 1 << 62
@@ -41,19 +47,30 @@ def incidents(alerts: DataFrame, gap_s: int) -> DataFrame:
     return alerts.withColumn("starts", starts).withColumn("incident", F.sum("starts").over(by_start)).drop("starts")
 
 
-def notifications(alerts: list[tuple[str, int, int]], silences: list[tuple[int, int]], wait: int, interval: int,
-                  repeat: int, end: int) -> list[tuple[int, list[str], list[str]]]:
-    """Time, firing and ended subjects of each notification of one group.
+@dataclass
+class Stretch:
+    """What is known of one stretch: its alerts (subject, fired, resolved), the time of the next look, and the
+    time and firing subjects of the last notification."""
+    alerts: list
+    now: int
+    last: int = 0
+    told: list = field(default_factory=list)
+
+
+Notice = tuple[int, list[str], list[str]]
+
+
+def notify(stretch: Stretch, silences: list[tuple[int, int]], wait: int, interval: int, repeat: int,
+           until: int) -> list[Notice]:
+    """Look at a stretch up to the instant ``until``: time, firing and ended subjects of each notification.
 
-    ``alerts`` are subjects with the times they fire and resolve, ``silences`` the times during which nothing is
-    sent.  The group is looked at only when something can have changed.
+    ``silences`` are the times during which nothing is sent.  The stretch is looked at only when something can
+    have changed, and is left ready for the first look after ``until``.
     """
-    sent: list[tuple[int, list[str], list[str]]] = []
-    changes = sorted({t for a in alerts for t in a[1:]} | {t for s in silences for t in s})
-    start = min(fired for _, fired, _ in alerts)
-    told: set[str] = set()
-    last, now = 0, start + wait
-    while now <= end:
+    sent: list[Notice] = []
+    alerts, now, last, told = stretch.alerts, stretch.now, stretch.last, set(stretch.told)
+    changes = sorted({t for a in alerts for t in a[1:]} | {t for s in silences for t in s} | {until + 1})
+    while now <= until:
         firing = {subject for subject, fired, resolved in alerts if fired <= now < resolved}
         silent = any(low <= now < high for low, high in silences)
         ended = told - firing
@@ -62,7 +79,7 @@ def notifications(alerts: list[tuple[str, int, int]], silences: list[tuple[int,
             told, last = firing, now
         if firing:
             # The next look after a change or when the repetition is due.
-            due = min([t for t in changes if t > now] + [max(last + repeat, now + 1)])
+            due = min(changes[bisect_right(changes, now)], max(last + repeat, now + 1))
             now += -(-(due - now) // interval) * interval
         elif told:
             now += interval
@@ -71,9 +88,22 @@ def notifications(alerts: list[tuple[str, int, int]], silences: list[tuple[int,
             if not later:
                 break
             now = min(later) + wait
+    stretch.now, stretch.last, stretch.told = now, last, sorted(told)
     return sent
 
 
+NOTICE_SCHEMA = "rule string, severity string, instance string, at long, firing array<string>, ended array<string>"
+
+
+def notice_rows(sent: DataFrame) -> DataFrame:
+    """Rows of ``NOTICE_SCHEMA`` in the form in which notifications are kept."""
+    return sent.select(
+        F.concat_ws("|", "rule", "instance").alias("group_key"), *GROUP,
+        F.when(F.size("firing") > 0, "firing").otherwise("resolved").alias("kind"), F.timestamp_micros("at").alias("notify_at"),
+        (F.size("firing") + F.size("ended")).cast("long").alias("alerts"), F.col("firing").alias("subjects"),
+        F.col("ended").alias("resolved_subjects"))
+
+
 def route_alerts(alerts: DataFrame, end: Column, routing: Routing = Routing()) -> DataFrame:
     """Notifications for alerts (rule, severity, instance, subject, fired_at, resolved_at) up to the instant ``end``:
     one row each, with the subjects that fire and those that ended since the notification before."""
@@ -89,22 +119,16 @@ def route_alerts(alerts: DataFrame, end: Column, routing: Routing = Routing()) -
         critical, (F.col("severity") == "warning") & (F.col("rule") == F.col("_rule"))
         & F.col("instance").eqNullSafe(F.col("_instance")), "left").drop("_rule", "_instance")
 
-    def notify(group: pd.DataFrame) -> pd.DataFrame:
+    def notices(group: pd.DataFrame) -> pd.DataFrame:
         first = group.iloc[0]
         silences = [] if first["silences"] is None else [(s["fired"], s["resolved"]) for s in first["silences"]]
-        sent = notifications(list(zip(group["subject"], group["fired"], group["resolved"])), silences,
-                             routing.group_wait_s * SECOND, routing.group_interval_s * SECOND,
-                             routing.repeat_s.get(first["severity"], routing.default_repeat_s) * SECOND, first["end"])
+        stretch = Stretch(list(zip(group["subject"], group["fired"], group["resolved"])),
+                          min(group["fired"]) + routing.group_wait_s * SECOND)
+        sent = notify(stretch, silences, *routing.micros(first["severity"]), first["end"])
         found = pd.DataFrame(sent, columns=["at", "firing", "ended"])
         return found.assign(**{c: first[c] for c in GROUP})[[*GROUP, "at", "firing", "ended"]]
 
-    schema = "rule string, severity string, instance string, at long, firing array<string>, ended array<string>"
-    sent = silenced.groupBy(*GROUP, "incident").applyInPandas(notify, schema)
-    return sent.select(
-        F.concat_ws("|", "rule", "instance").alias("group_key"), *GROUP,
-        F.when(F.size("firing") > 0, "firing").otherwise("resolved").alias("kind"), F.timestamp_micros("at").alias("notify_at"),
-        (F.size("firing") + F.size("ended")).cast("long").alias("alerts"), F.col("firing").alias("subjects"),
-        F.col("ended").alias("resolved_subjects"))
+    return notice_rows(silenced.groupBy(*GROUP, "incident").applyInPandas(notices, NOTICE_SCHEMA))
 
 
 def alert_routing(spark: SparkSession, base: str) -> DataFrame:
