@@ -23,6 +23,7 @@ from pyspark.sql.functions import pandas_udf
 
 from opsdeck.operators import vector_index
 from opsdeck.operators.ranking import top_k, top_n_per_group
+from opsdeck.operators.similarity_join import close_pairs
 from opsdeck.operators.textrank import query_terms, text_scores
 from opsdeck.operators.vector_index import usable
 from opsdeck.operators.vectors import knn, pair_scores, recommend_unseen, valid_vectors
@@ -171,20 +172,10 @@ def centroid_similarity(spark: SparkSession, base: str) -> DataFrame:
 
 def near_duplicate_products(spark: SparkSession, base: str, min_sim: float = 0.95,
                             limit: int = 20) -> DataFrame:
-    """The most similar pairs a < b at or above ``min_sim``.  Each task keeps
-    only its block's best ``limit`` pairs, which contain the global best."""
-    def best_pairs(ids_i, mat_i, ids_j, mat_j, cos):
-        mask = (ids_j[None, :] > ids_i[:, None]) & (cos >= min_sim)
-        ii, jj = np.nonzero(mask)
-        if ii.size == 0:
-            return None
-        frame = pd.DataFrame({"product_id_a": ids_i[ii], "product_id_b": ids_j[jj],
-                              "similarity": cos[ii, jj]})
-        return frame.sort_values(["similarity", "product_id_a", "product_id_b"],
-                                 ascending=[False, True, True]).head(limit)
-
-    pairs = pair_scores(valid_products(spark, base), best_pairs,
-                        "product_id_a long, product_id_b long, similarity double")
+    """The most similar pairs a < b at or above ``min_sim``."""
+    vectors = valid_products(spark, base).select(F.col("product_id").alias("id"), F.col("embedding").alias("vector"))
+    pairs = close_pairs(vectors, min_sim, best=limit).select(
+        F.col("id_a").alias("product_id_a"), F.col("id_b").alias("product_id_b"), "similarity")
     return top_k(pairs, [F.col("similarity").desc(), F.col("product_id_a").asc(),
                          F.col("product_id_b").asc()], limit) \
         .select("rank", "product_id_a", "product_id_b", "similarity")

@@ -2,6 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from opsdeck.plans import applogs, events
+from opsdeck.sources import versions
+from opsdeck.sources.tables import SCHEMAS
 from tests.compare import assert_same
 
 CASES = [
@@ -75,6 +77,8 @@ def test_ingest_rerun_is_stable(spark, data_root, tmp_path):
 
 
 def test_purge_counts(spark, sf_small, tmp_path):
-    table, purged = applogs.purge_logs(spark, sf_small, str(tmp_path / "v2"))
-    total = spark.read.parquet(f"{sf_small}/app_logs.parquet").count()
-    assert table.count() + purged == total
+    rows = spark.read.schema(SCHEMAS["app_logs"]).parquet(f"{sf_small}/app_logs.parquet")
+    versions.add_rows(rows, str(tmp_path / "logs"), "ts")
+    purged = applogs.purge_logs(spark, str(tmp_path / "logs"))
+    kept = versions.read_version(spark, str(tmp_path / "logs"), SCHEMAS["app_logs"]).count()
+    assert purged > 0 and kept + purged == rows.count()
