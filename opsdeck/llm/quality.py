@@ -32,11 +32,11 @@ THRESHOLDS = [
 ]
 
 
-def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def measure(docs: DataFrame, text_col: str = "text", hash_bits: int = 64) -> DataFrame:
     """Add a struct column ``measures`` to ``docs``.
 
     A null or empty text has no words: its counts are 0 and its ratios null.
-    Windows of three words are compared by 64-bit hash.  Columns of ``docs``
+    Windows of three words are compared by at most ``hash_bits`` bits of a hash, and equal ones by their words.  Columns of ``docs``
     stay as they are, whatever their names, except one named ``measures``.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -48,17 +48,30 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.col("words"), F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))),
         F.slice("words", 3, F.greatest(F.size("words"), F.lit(1)))),
         1, F.greatest(F.size("words") - 2, F.lit(0)))
-    step = step.withColumn("mask", F.expr("-shiftleft(1L, length(bin(size(words))))"))
+    step = step.withColumn("mask", F.expr(f"-shiftleft(1L, greatest(length(bin(size(words))), {64 - hash_bits}))"))
     step = step.withColumn("keys", F.sort_array(F.transform(windows, lambda w, i: F.xxhash64(w)
                            .bitwiseAND(F.col("mask")).bitwiseOR(i.cast("long")))))
 
     def same(a: Column, b: Column) -> Column:
         return F.coalesce(a.bitwiseXOR(b).bitwiseAND(F.col("mask")) == 0, F.lit(False))
 
+    def position(key: Column) -> Column:
+        return key.bitwiseAND(F.bitwise_not("mask"))
+
+    def window(key: Column) -> Column:
+        return F.slice("words", position(key).cast("int") + 1, 3)
+
     repeated = F.filter("keys", lambda k, i: same(F.get("keys", i + 1), k)
                         | same(F.get("keys", i - 1), k))
-    step = step.withColumn("at", F.sort_array(F.transform(
-        repeated, lambda k: k.bitwiseAND(F.bitwise_not("mask")))))
+    # Different windows with one hash are rare.  Texts that have them sort their windows by the words themselves.
+    clash = F.size(F.filter("keys", lambda k, i: same(F.get("keys", i + 1), k)
+                            & (window(k) != window(F.get("keys", i + 1))))) > 0
+    by_words = F.sort_array(F.transform(windows, lambda w, i: F.struct(w.alias("w"), i.cast("long").alias("i"))))
+    step = step.withColumn("clash", clash).withColumn("sorted", F.when(F.col("clash"), by_words))
+    exact = F.filter("sorted", lambda s, i: F.coalesce(F.get("sorted", i + 1)["w"] == s["w"], F.lit(False))
+                     | F.coalesce(F.get("sorted", i - 1)["w"] == s["w"], F.lit(False)))
+    step = step.withColumn("at", F.sort_array(F.when(F.col("clash"), F.transform(exact, lambda s: s["i"]))
+                                              .otherwise(F.transform(repeated, position))))
     covered = F.aggregate(F.transform("at", lambda p, i: F.least(
         F.lit(3).cast("long"), F.coalesce(F.get("at", i + 1) - p, F.lit(3)))),
         F.lit(0).cast("long"), lambda a, b: a + b)

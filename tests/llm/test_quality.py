@@ -29,6 +29,14 @@ def test_counts_match_a_plain_count(spark, sf_small, odd_documents, tables):
             assert not (failed and kept)
 
 
+def test_windows_that_share_a_hash_are_told_apart(spark):
+    # Texts made up for the test; two bits of hash make nearly all windows meet.
+    texts = ["a b c d a b c e f g h", "a b c d e f g h i j k l", "x x x x", "a b", "", "u v w " * 3 + "k l m n o p q"]
+    df = quality.measure(spark.createDataFrame([(t,) for t in texts], "text string"), hash_bits=2)
+    found = {r.text: r.n for r in df.select("text", df.measures.n_repeat_words.alias("n")).collect()}
+    assert found == {t: plain(t)[4] for t in texts} and max(found.values()) == 9
+
+
 def test_rules_keep_prose_and_refuse_junk(spark):
     prose = "the cat sat on a mat and looked out of the window for a bird " * 2
     texts = [prose, " ".join(w + "###" for w in prose.split()), "buy now!! " * 40]
