@@ -46,8 +46,8 @@ PHONE_GROUPS = r"^(?:[0-9][\x20.-]?)?\(?[0-9]{3}(?:\)\x20?|[\x20.-])[0-9]{3}[\x2
 
 FEATURES = ["length", "digits", "groups", "longest_group", "at", "dots", "plus", "brackets",
             "hyphens", "spaces", "checksum", "context", "phone_word", "phone_groups"]
-# Bounds of the training sample, and the precision a threshold must reach on held-out candidates.
-SAMPLE_CANDIDATES, LEAST_EXAMPLES, PRECISION = 20_000, 50, 0.98
+# Fewest examples of a class to train on, and the precision a threshold must reach on held-out candidates.
+LEAST_EXAMPLES, PRECISION = 50, 0.98
 CANDIDATE = "array<struct<start:long,kind:int,end:long,x:array<double>>>"
 
 
@@ -168,17 +168,16 @@ def unjudged(text: Column, c: Column) -> Column:
     return F.when(c["kind"] == 0, hit.rlike(SPELLED_OUT)).otherwise(phone)
 
 
-def train(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE_CANDIDATES) -> Detector:
-    """Fit the trees on about ``sample`` candidates of the whole corpus and set the thresholds.
+def examples(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """All training examples of the corpus, equal ones as one row: kind, label, x (features), held_out and
+    ``n``, their number.
 
     A candidate is positive if it overlaps a span that an exact format confirms, and negative if
     not, unless it is one that those formats cannot judge.  Each text is also
     read with all digits shifted: that breaks most checksums and many address parts, so the trees see
     numbers that only look like personal data, even in a corpus that has none.  Confirmed phone
     numbers are positive examples without their plus sign and country code, too.  Every fourth
-    candidate is held out; a kind's threshold is the least margin from which on held-out
-    candidates of the kind reach ``PRECISION``.  With too few examples of either class there
-    is no model.
+    candidate is held out.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     shifted = F.translate(text, "0123456789", "3456789012")
@@ -198,20 +197,30 @@ def train(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE_CANDIDAT
                      & (~F.col("rewritten") | (b["kind"] == 3)))
     label = F.when(known & (phone | ~F.col("rewritten")), 1.0) \
         .when(~F.col("rewritten") & ~unjudged(F.col("text"), F.col("c")), 0.0)
-    rows = rows.select(F.xxhash64("h", "c.start").alias("order"), F.col("c.kind").alias("kind"),
-                       label.alias("label"), F.col("c.x").alias("x")).where("label IS NOT NULL") \
-        .orderBy("order").limit(sample)
+    held_out = F.pmod(F.xxhash64("h", "c.start"), F.lit(4)) == 0
+    return rows.select(F.col("c.kind").alias("kind"), label.alias("label"), F.col("c.x").alias("x"),
+                       held_out.alias("held_out")).where("label IS NOT NULL") \
+        .groupBy("kind", "label", "x", "held_out").agg(F.count("*").alias("n"))
+
+
+def train(docs: DataFrame, text_col: str = "text") -> Detector:
+    """Fit the trees on all examples of the corpus that are not held out, and set the thresholds on all that are.
+
+    Equal examples are one row with their number as weight.  A kind's threshold is the least margin from
+    which on held-out examples of the kind reach ``PRECISION``.  With too few examples of either class
+    there is no model.
+    """
     names = [F.get("x", F.lit(i)).alias(name) for i, name in enumerate(FEATURES)]
     rows = textcols.written(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
-        rows.select("*", *names)).select("order", "kind", "label", "x", "features"))
-    training = rows.where("pmod(order, 4) <> 0")
-    seen = {r.label: r["count"] for r in training.groupBy("label").count().collect()}
+        examples(docs, text_col).select("*", *names)).select("kind", "label", "x", "features", "held_out", "n"))
+    training = rows.where("NOT held_out")
+    seen = {r.label: r.n for r in training.groupBy("label").agg(F.sum("n").alias("n")).collect()}
     if min(seen.get(0.0, 0), seen.get(1.0, 0)) < LEAST_EXAMPLES:
         return Detector(None, {})
-    model = GBTClassifier(maxIter=6, maxDepth=3, seed=7).fit(training)
-    scored = rows.where("pmod(order, 4) = 0").select(
-        "kind", "label", (F.floor(margin(model, F.col("x")) * 1000) / 1000).alias("margin")) \
-        .groupBy("kind", "margin").agg(F.sum("label"), F.count("*")).orderBy(F.desc("margin"))
+    model = GBTClassifier(maxIter=6, maxDepth=3, seed=7, weightCol="n").fit(training)
+    scored = rows.where("held_out").select(
+        "kind", "label", "n", (F.floor(margin(model, F.col("x")) * 1000) / 1000).alias("margin")) \
+        .groupBy("kind", "margin").agg(F.sum(F.col("label") * F.col("n")), F.sum("n")).orderBy(F.desc("margin"))
     totals, thresholds = {}, {}
     for kind, least, right, n in scored.collect():
         totals[kind] = [a + b for a, b in zip(totals.get(kind, [0, 0]), (right, n))]

@@ -65,6 +65,13 @@ def test_trees_add_spelled_out_addresses(spark):
         ("mail [EMAIL] now", 1), ("order 123456789", 2), (None, 3)]
 
 
+def test_trees_learn_from_all_candidates(spark):
+    # Made up: 80 addresses among 40,000 texts are enough to learn from only if none is left out.
+    docs = spark.range(40_000).select(F.expr("""CASE WHEN id % 500 = 0 THEN concat('mail ann', id, '@site.example.org')
+        ELSE concat('order ', 1000000000 + id * 7919) END""").alias("text"))
+    assert 0 in pii.train(docs).thresholds
+
+
 def test_unjudged_spellings_do_not_hide_each_other(spark):
     # Made up: a tenth of the addresses are spelled out, and some phone numbers lack the plus sign.
     text = F.expr("""CASE WHEN id % 40 = 0 THEN concat('mail ann', id, ' (at) site (dot) example.org. Then')
