@@ -20,6 +20,8 @@ from opsdeck.operators.ranking import top_n_per_group
 SAMPLE_VECTORS = 50_000
 # Vectors of a list that are compared in one task, about.
 GROUP_VECTORS = 20_000
+# Queries of a list that are compared in one task, about, and those scored at once.
+GROUP_QUERIES, BLOCK_QUERIES = 20_000, 128
 
 
 def usable(embedding: str, width: int) -> Column:
@@ -71,15 +73,20 @@ def add(vectors: DataFrame, folder: str) -> None:
 
 
 def _compare(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` best of some vectors for each query, ties by smaller id."""
+    """The ``k`` best of some vectors for each query, ties by smaller id.  Only a block of queries has its scores
+    in memory at a time."""
     found = []
     if len(queries) and len(vectors):
         vectors = vectors.sort_values("id")
-        ids, scores = vectors["id"].to_numpy(), _matrix(queries["embedding"]) @ _matrix(vectors["embedding"]).T
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-        for query, chosen, row in zip(queries["query_id"], best, scores):
-            found += [(query, ids[i], row[i]) for i in chosen]
-    return pd.DataFrame(found, columns=["query_id", "id", "similarity"])
+        ids, matrix = vectors["id"].to_numpy(), _matrix(vectors["embedding"]).T
+        for start in range(0, len(queries), BLOCK_QUERIES):
+            block = queries.iloc[start:start + BLOCK_QUERIES]
+            scores = _matrix(block["embedding"]) @ matrix
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+            found.append(pd.DataFrame({"query_id": np.repeat(block["query_id"].to_numpy(), best.shape[1]),
+                                       "id": ids[best].ravel(),
+                                       "similarity": np.take_along_axis(scores, best, axis=1).ravel()}))
+    return pd.concat(found) if found else pd.DataFrame(columns=["query_id", "id", "similarity"])
 
 
 def search(queries: DataFrame, folder: str, k: int, probes: int) -> DataFrame:
@@ -87,15 +94,18 @@ def search(queries: DataFrame, folder: str, k: int, probes: int) -> DataFrame:
     query_id, rank, id, similarity (cosine)."""
     spark = queries.sparkSession
     stored = spark.read.schema("id long, embedding array<float>, list_id int").parquet(f"{folder}/vectors")
-    # Large lists are compared in several parts.
+    # Large lists are compared in several parts, each with one group of queries at a time.
+    groups = F.lit(max(1, -(-queries.count() // GROUP_QUERIES)))
     sizes = stored.groupBy("list_id").agg(F.ceil(F.count("*") / GROUP_VECTORS).cast("int").alias("parts"))
     asked = queries.select("query_id", "embedding", F.explode(
         _nearest_lists("embedding", _centres(spark, folder), probes)).alias("list_id")).join(sizes, "list_id")
-    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))) \
+        .withColumn("group", F.pmod(F.xxhash64("query_id"), groups).cast("int"))
     lists = asked.select(F.col("list_id").alias("list"), "parts").distinct()
     probed = stored.join(lists, stored["list_id"] == lists["list"]) \
-        .select("id", stored["embedding"], "list", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("slice"))
-    near = asked.groupBy("list_id", "part").cogroup(probed.groupBy("list", "slice")).applyInPandas(
+        .select("id", stored["embedding"], "list", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("slice"),
+                F.explode(F.sequence(F.lit(0), groups - 1)).alias("group"))
+    near = asked.groupBy("list_id", "part", "group").cogroup(probed.groupBy("list", "slice", "group")).applyInPandas(
         lambda q, v: _compare(q, v, k), "query_id long, id long, similarity double")
     return top_n_per_group(near, ["query_id"], [F.desc("similarity"), F.asc("id")], k) \
         .select("query_id", "rank", "id", "similarity")

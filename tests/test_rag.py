@@ -1,6 +1,9 @@
 """Prompts and the stored index over help texts, against a plain comparison of all embeddings."""
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -79,3 +82,30 @@ def test_index_of_no_vectors(spark, tmp_path):
     vector_index.create(none, f"{tmp_path}/index", 3)
     asked = spark.createDataFrame([(1, [1.0])], "query_id long, embedding array<float>")
     assert vector_index.search(asked, f"{tmp_path}/index", 4, 3).collect() == []
+
+
+def test_index_search_keeps_few_scores_in_memory():
+    rng = np.random.default_rng(3)
+    vectors = pd.DataFrame({"id": np.arange(3000), "embedding": list(rng.normal(size=(3000, 4)))})
+    queries = pd.DataFrame({"query_id": np.arange(3000), "embedding": list(rng.normal(size=(3000, 4)))})
+    tracemalloc.start()
+    found = vector_index._compare(queries, vectors, 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3000 * 3000 * 8 / 2
+    a, b = (np.array(list(t["embedding"])) for t in (queries, vectors))
+    scores = (a / np.linalg.norm(a, axis=1, keepdims=True)) @ (b / np.linalg.norm(b, axis=1, keepdims=True)).T
+    assert found["id"].tolist() == np.argsort(-scores, axis=1)[:, :2].ravel().tolist()
+    assert np.allclose(found["similarity"], -np.sort(-scores, axis=1)[:, :2].ravel())
+
+
+def test_index_search_in_groups_of_queries(spark, tmp_path, monkeypatch):
+    rng = np.random.default_rng(4)
+    data = rng.normal(size=(90, 4))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "id long, embedding array<float>")
+    vector_index.create(vectors, f"{tmp_path}/index", 3)
+    asked = vectors.withColumnRenamed("id", "query_id")
+    want = sorted(r[:3] for r in vector_index.search(asked, f"{tmp_path}/index", 3, 2).collect())
+    monkeypatch.setattr(vector_index, "GROUP_QUERIES", 20)
+    assert sorted(r[:3] for r in vector_index.search(asked, f"{tmp_path}/index", 3, 2).collect()) == want
+    assert len(want) == 270
