@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import duckdb
@@ -197,26 +198,37 @@ def merger(path: str) -> Merger:
     return Merger(path)
 
 
+def encode_texts(texts: pa.Array, path: str, pattern: str) -> pa.Array:
+    split = regex.compile(pattern)
+    values, ends = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    for part in wordtable.slices(texts, SLICE_BYTES):
+        words = [split.findall(t) for t in part.to_pylist()]
+        coded = pa.array([w for found in words for w in found], pa.string()).dictionary_encode()
+        flat, counts = merger(path).encode(coded.dictionary)
+        codes = coded.indices.to_numpy()
+        sizes = counts[codes]
+        done = np.cumsum(sizes)
+        shift = (np.cumsum(counts) - counts)[codes] - (done - sizes)
+        values.append(flat[np.repeat(shift, sizes) + np.arange(sizes.sum())])
+        last = np.cumsum([len(found) for found in words])
+        ends.append(ends[-1][-1] + np.concatenate([[0], done])[last])
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()),
+                                    pa.array(np.concatenate(values), pa.int32()))
+
+
+def decode_ids(arrays: pa.Array, path: str) -> pa.Array:
+    sizes = pc.fill_null(pc.list_value_length(arrays), 0).to_numpy(zero_copy_only=False)
+    flat = pc.fill_null(arrays.flatten(), -1).to_numpy(zero_copy_only=False)
+    owner = np.repeat(np.arange(len(arrays), dtype=np.int32), sizes)
+    return pa.array(merger(path).decode(flat, owner, len(arrays)), pa.binary())
+
+
 def encode(text: Column, path: str, pattern: str = PATTERN) -> Column:
     """Token ids of each text as an array; a null or empty text has none.  Special tokens in a text
     are ordinary text."""
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def ids(texts: pa.Array) -> pa.Array:
-        split = regex.compile(pattern)
-        values, ends = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        for part in wordtable.slices(texts, SLICE_BYTES):
-            words = [split.findall(t) for t in part.to_pylist()]
-            coded = pa.array([w for found in words for w in found], pa.string()).dictionary_encode()
-            flat, counts = merger(path).encode(coded.dictionary)
-            codes = coded.indices.to_numpy()
-            sizes = counts[codes]
-            done = np.cumsum(sizes)
-            shift = (np.cumsum(counts) - counts)[codes] - (done - sizes)
-            values.append(flat[np.repeat(shift, sizes) + np.arange(sizes.sum())])
-            last = np.cumsum([len(found) for found in words])
-            ends.append(ends[-1][-1] + np.concatenate([[0], done])[last])
-        return pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()),
-                                        pa.array(np.concatenate(values), pa.int32()))
+        return encode_texts(texts, path, pattern)
     return ids(text)
 
 
@@ -225,18 +237,28 @@ def decode(ids: Column, path: str) -> Column:
     form of the text if the ids came from one."""
     @F.arrow_udf(T.BinaryType())
     def data(arrays: pa.Array) -> pa.Array:
-        sizes = pc.fill_null(pc.list_value_length(arrays), 0).to_numpy(zero_copy_only=False)
-        flat = pc.fill_null(arrays.flatten(), -1).to_numpy(zero_copy_only=False)
-        owner = np.repeat(np.arange(len(arrays), dtype=np.int32), sizes)
-        return pa.array(merger(path).decode(flat, owner, len(arrays)), pa.binary())
+        return decode_ids(arrays, path)
     return data(ids)
 
 
+def round_trip(text: Column, path: str, pattern: str = PATTERN) -> Column:
+    """The ``ids`` that ``encode`` gives each text, with the ``bytes`` that ``decode`` gives for them.
+    Spark would encode every text twice if ``decode`` were applied to a column of ``encode``."""
+    @F.arrow_udf("ids array<int>, bytes binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:  # given back in slices, so that memory does not grow with the batch
+            for part in wordtable.slices(texts, SLICE_BYTES):
+                ids = encode_texts(part, path, pattern)
+                yield pa.StructArray.from_arrays([ids, decode_ids(ids, path)], ["ids", "bytes"])
+    return both(text)
+
+
 def document_byte_pairs(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokens of every document, with digests of its ids and of the text decoded from them."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
-    docs = textcols.read_table(spark, tables_dir, "documents").select("doc_id", encode(F.col("text"), path).alias("ids"))
-    return docs.select(
+    docs = textcols.read_table(spark, tables_dir, "documents")
+    coded = docs.select("doc_id", round_trip(F.col("text"), path).alias("coded")).select("doc_id", "coded.*")
+    return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), path), 256).alias("decoded_sha256"))
+        F.sha2("bytes", 256).alias("decoded_sha256"))

@@ -61,6 +61,21 @@ def test_documents_match_the_plain_encoder(spark, odd_documents, tables, plain):
     assert sorted((str(r.doc_id), *r[1:]) for r in rows) == want
 
 
+def test_each_text_is_encoded_once(spark, odd_documents, tables):
+    rows = byte_pairs.document_byte_pairs(spark, tables(documents=odd_documents))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    # Spark numbers the results of the Python functions that it calls for a row.
+    assert "pythonUDF0" in plan and "pythonUDF1" not in plan
+
+
+def test_round_trip_gives_what_encode_and_decode_give(spark, odd_documents):
+    both = odd_documents.select(byte_pairs.round_trip(F.col("text"), PATH).alias("both")).select("both.*").collect()
+    ids = odd_documents.select(byte_pairs.encode(F.col("text"), PATH).alias("ids"))
+    apart = ids.select("ids", byte_pairs.decode(F.col("ids"), PATH).alias("bytes")).collect()
+    assert both == apart
+    assert [bytes(r["bytes"]).decode() for r in both] == [r.text or "" for r in odd_documents.collect()]
+
+
 def test_empty_table_and_unknown_ids(spark, tables):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert byte_pairs.document_byte_pairs(spark, tables(documents=empty)).collect() == []
